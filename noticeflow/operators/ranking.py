@@ -6,6 +6,11 @@ numbered locally; a tiny per-partition count table (one row per partition)
 turns local numbers into global ranks. monotonically_increasing_id encodes
 the partition index in its upper bits and the position inside the partition
 in its lower 33 bits, which is exactly the local numbering needed.
+
+Range bounds come from sampling, so two evaluations of the partitioned rows
+could disagree; the numbered rows are therefore checkpointed (a reliable
+checkpoint in the shared checkpoint folder) and both the counts and the final
+ranks read that one materialization.
 """
 
 from __future__ import annotations
@@ -27,6 +32,7 @@ def ordered_rank(df: DataFrame, order: list[Column], name: str, partitions: int
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     # One row per partition; the running sum over it is tiny.
     sizes = sorted_.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
