@@ -499,3 +499,49 @@ ALL = {
     "segment_summary": SEGMENT_SUMMARY,
     "agency_activity": AGENCY_ACTIVITY,
 }
+
+# ---- streaming: final results equal the batch definitions ---------------------
+
+STREAMING_ALERTS = FEED_PRELUDE + ", merged AS (" + _merged("lww") + """)
+SELECT numero_controle_pncp, objeto_compra, data_encerramento_proposta, valor_total_estimado, modalidade_nome,
+  unidade_orgao.municipio_nome AS municipio_nome, unidade_orgao.uf_sigla AS uf_sigla
+FROM merged
+WHERE data_encerramento_proposta >= '2026-04-24T12:00:00' AND data_encerramento_proposta <= '2026-05-01T12:00:00'
+"""
+
+STREAMING_DAY_COUNTS = FEED_PRELUDE + """
+SELECT left(data_publicacao_pncp, 10) AS day, count(DISTINCT numero_controle_pncp) AS notices
+FROM norm WHERE numero_controle_pncp IS NOT NULL AND data_publicacao_pncp IS NOT NULL GROUP BY 1
+"""
+
+STREAMING_FIRST_SEEN = FEED_PRELUDE + """
+, per_run AS (
+  SELECT numero_controle_pncp, run_id, min(fetched_at) AS first_at FROM norm
+  WHERE numero_controle_pncp IS NOT NULL GROUP BY 1, 2
+)
+SELECT numero_controle_pncp, min(run_id) AS first_run_id, arg_min(first_at, run_id) AS first_fetched_at,
+  count(*) AS runs
+FROM per_run GROUP BY 1
+"""
+
+STREAMING_LABEL_PATCH = f"""
+WITH ok AS (
+  SELECT numero_controle_pncp, {_RESOLVE} AS label,
+    row_number() OVER (PARTITION BY numero_controle_pncp ORDER BY called_at, call_id) AS rn
+  FROM model_replies WHERE error IS NULL AND reply IS NOT NULL
+)
+SELECT n.* EXCLUDE (segmento_mei),
+  CASE WHEN n.segmento_mei IS NULL AND n.objeto_compra IS NOT NULL AND o.label IS NOT NULL THEN o.label
+       ELSE n.segmento_mei END AS segmento_mei
+FROM notices n LEFT JOIN (SELECT * FROM ok WHERE rn = 1) o
+  ON n.numero_controle_pncp IS NOT DISTINCT FROM o.numero_controle_pncp
+"""
+
+ALL.update({
+    "incremental_ingest": INGEST_RUN,
+    "resume_ingest": INGEST_RUN,
+    "streaming_alerts": STREAMING_ALERTS,
+    "streaming_day_counts": STREAMING_DAY_COUNTS,
+    "streaming_first_seen": STREAMING_FIRST_SEEN,
+    "streaming_label_patch": STREAMING_LABEL_PATCH,
+})

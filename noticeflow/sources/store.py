@@ -94,18 +94,25 @@ class SnapshotStore:
         path = self.latest_path()
         return None if path is None else read_notices(self.spark, path)
 
-    def commit(self, df: DataFrame, sort_by: str = "data_publicacao_pncp") -> str:
-        """Write df as the next snapshot and return its path.
+    def _next_path(self) -> str:
+        versions = self._versions()
+        version = versions[-1][0] + 1 if versions else 0
+        return f"{self.root}/{_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"
+
+    def commit_any(self, df: DataFrame, sort_by: str = "data_publicacao_pncp") -> str:
+        """Write df (any columns) as the next snapshot and return its path.
 
         Rows are sorted within files by publication time so Parquet min/max
         statistics let date filters skip row groups.
         """
-        versions = self._versions()
-        version = versions[-1][0] + 1 if versions else 0
-        path = f"{self.root}/{_PREFIX}{version:010d}-{uuid.uuid4().hex[:8]}"
-        df.select(*NOTICE_COLUMNS).sortWithinPartitions(sort_by, KEY).write.parquet(path)
+        path = self._next_path()
+        df.sortWithinPartitions(sort_by, KEY).write.parquet(path)
         return path
 
+    def commit(self, df: DataFrame, sort_by: str = "data_publicacao_pncp") -> str:
+        """Write df, projected to the notice columns, as the next snapshot."""
+        return self.commit_any(df.select(*NOTICE_COLUMNS), sort_by)
+
 
 def key_violations(notices: DataFrame) -> DataFrame:
     """Control numbers, null as one value, held by more than one row."""
