@@ -351,3 +351,47 @@ def daily_summary(spark: SparkSession, folder: str,
                      tables.replies(spark, folder), new_work_dir(spark, "daily"),
                      as_of=as_of, modality=modality, days=days, limit=limit)
 
+
+
+# ---- learned classifier and model calls --------------------------------------
+
+def segment_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the segment classifier on a random four fifths of the labelled
+    notices, save it, and report per-label withheld rows and hits."""
+    from noticeflow.operators import segment_model as S
+    work = new_work_dir(spark, "segment-model")
+    model, report = S.holdout_report(tables.notices(spark, folder))
+    model.model.write().save(f"{work}/model")
+    report.write.parquet(f"{work}/holdout")
+    return spark.read.parquet(f"{work}/holdout")
+
+
+def segment_model_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict a segment for every pending notice with a classifier fitted on
+    all labelled notices; the withheld-row accuracy of the same recipe is
+    written next to the predictions and logged."""
+    import logging
+
+    from noticeflow.operators import segment_model as S
+    work = new_work_dir(spark, "segment-predict")
+    notices = tables.notices(spark, folder)
+    _, report = S.holdout_report(notices)
+    report.write.parquet(f"{work}/holdout")
+    accuracy = spark.read.parquet(f"{work}/holdout").first()["holdout_accuracy"]
+    logging.getLogger(__name__).info("segment model withheld-row accuracy %.4f", accuracy or 0.0)
+    model = S.fit(S.training_rows(notices))
+    model.predict(C.pending_rows(notices)).write.parquet(f"{work}/predictions")
+    return spark.read.parquet(f"{work}/predictions")
+
+
+def model_enrich(spark: SparkSession, folder: str, client_factory=None,
+                 rate_per_partition: float | None = None, partitions: int | None = None) -> DataFrame:
+    """Send every pending notice's prompt to a text model and save each
+    outcome once. Without a client factory an offline keyword client answers,
+    so the job runs where there is no network."""
+    from noticeflow.operators.enrich import OfflineKeywordClient, enrich
+    work = new_work_dir(spark, "enrich")
+    prompts = C.prompts(C.pending_rows(tables.notices(spark, folder)))
+    enrich(prompts, client_factory or OfflineKeywordClient, rate_per_partition, partitions).write.parquet(
+        f"{work}/outcomes")
+    return spark.read.parquet(f"{work}/outcomes")
