@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.operators.merge import last_write_wins, upsert
@@ -67,33 +67,43 @@ class IngestResult:
         return read_notices(spark, self.snapshot)
 
 
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def ingest(spark: SparkSession, pages: DataFrame, stored: DataFrame, work_dir: str,
            runs: DataFrame | None = None, skip_empty: bool = False) -> IngestResult:
     """Load accepted runs (all, or those in `runs`) into the stored table.
 
     Writes under work_dir: batch/ (decoded records), quarantine/ (wrong-typed
     values) and snapshots/ (the merged table). Returns the paths and a one-row
-    count table.
+    count table. Counts are observed during the writes (no extra jobs).
     """
     batch_path = f"{work_dir}/batch"
-    feed_records(pages, runs, with_json=True).write.parquet(batch_path)
+    records, batch_obs = _counted(feed_records(pages, runs, with_json=True), "batch")
+    records.write.parquet(batch_path)
+    processed = batch_obs.get["rows"]
     batch = spark.read.parquet(batch_path)
 
     quarantine_path = f"{work_dir}/quarantine"
     quarantine(batch).write.parquet(quarantine_path)
 
     store = SnapshotStore(spark, f"{work_dir}/snapshots")
-    processed = batch.count()
+    stored_in, stored_obs = _counted(stored, "stored")
     if processed == 0 and skip_empty:
-        snapshot = store.commit(stored)
+        out, out_obs = _counted(stored_in, "merged")
+        snapshot = store.commit(out)
+        winners_count = 0
     else:
         assert_mergeable(stored)
-        winners = last_write_wins(batch.select(*RECORD_META[:3], *INGESTED_COLUMNS))
-        snapshot = store.commit(upsert(stored, winners))
-    new = read_notices(spark, snapshot)
-    distinct_keys = batch.select(KEY).distinct().count() if processed else 0
+        winners, winners_obs = _counted(
+            last_write_wins(batch.select(*RECORD_META[:3], *INGESTED_COLUMNS)), "winners")
+        out, out_obs = _counted(upsert(stored_in, winners), "merged")
+        snapshot = store.commit(out)
+        winners_count = winners_obs.get["rows"]
     counts = spark.createDataFrame(
-        [(processed, processed, processed, stored.count(), new.count(), processed - distinct_keys)],
+        [(processed, processed, processed, stored_obs.get["rows"], out_obs.get["rows"], processed - winners_count)],
         "raw_records_count bigint, transformed_records_count bigint, processed_records_count bigint, "
         "stored_before bigint, stored_after bigint, collapsed bigint",
     )
