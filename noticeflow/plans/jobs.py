@@ -48,14 +48,15 @@ def run_health(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.page_records(tables.pages(spark, folder)).select("run_id", "page", "pos", "record_json")
+    return feed.page_records(tables.pages(spark, folder), received_text=True).select(
+        "run_id", "page", "pos", "record_json")
 
 
 def source_window(spark: SparkSession, folder: str, start: str = "20260401", end: str = "20260406",
                   modality: int = 1) -> DataFrame:
     pages = tables.pages(spark, folder)
     runs = feed.window_runs(pages, start, end, modality)
-    return feed.page_records(pages, runs).select("run_id", "page", "pos", "record_json")
+    return feed.page_records(pages, runs, received_text=True).select("run_id", "page", "pos", "record_json")
 
 
 def concat_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -187,15 +187,26 @@ def _element_json(e: Column) -> Column:
     )
 
 
-def page_records(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def page_records(pages: DataFrame, runs: DataFrame | None = None, received_text: bool = False) -> DataFrame:
     """One row per element of the data array of each counted page of an
-    accepted run: run metadata, fetched_at, pos from 0 and record_json."""
+    accepted run: run metadata, fetched_at, pos from 0 and record_json.
+
+    record_json is the element as Spark's reader re-serializes it (values
+    unchanged, number text possibly rewritten); with received_text it is
+    the element's text exactly as it arrived, cut out of the body in Python.
+    """
     chosen = accepted_pages(pages, runs)
     env = _envelope(F.col("body"))
+    parsed = F.transform(env["data"], _element_json)
+    if received_text:
+        from noticeflow.sources.json_text import data_element_texts
+        elements = F.when(env["data"].isNull(), parsed).otherwise(
+            F.coalesce(data_element_texts(F.col("body")), parsed))
+    else:
+        elements = parsed
     return (
-        chosen.select(*PAGE_META_COLUMNS, "fetched_at", F.posexplode(env["data"]).alias("pos", "elem"))
-        .select(*PAGE_META_COLUMNS, "fetched_at", F.col("pos").cast("int").alias("pos"),
-                _element_json(F.col("elem")).alias("record_json"))
+        chosen.select(*PAGE_META_COLUMNS, "fetched_at", F.posexplode(elements).alias("pos", "record_json"))
+        .select(*PAGE_META_COLUMNS, "fetched_at", F.col("pos").cast("int").alias("pos"), "record_json")
     )
 
 
