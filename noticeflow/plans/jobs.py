@@ -67,7 +67,8 @@ def concat_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine(feed.page_records(tables.pages(spark, folder)))
+    records = normalize(feed.page_records(tables.pages(spark, folder)), keep=["run_id", "page", "pos", "record_json"])
+    return quarantine(records)
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:

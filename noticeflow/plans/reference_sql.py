@@ -545,3 +545,24 @@ ALL.update({
     "streaming_first_seen": STREAMING_FIRST_SEEN,
     "streaming_label_patch": STREAMING_LABEL_PATCH,
 })
+
+# Typed raw paths and the DuckDB JSON types each accepts.
+_TYPED = [
+    ("anoCompra", "long"), ("sequencialCompra", "long"), ("valorTotalEstimado", "money"),
+    ("valorTotalHomologado", "money"), ("modalidadeId", "long"), ("modoDisputaId", "long"),
+    ("situacaoCompraId", "long"), ("tipoInstrumentoConvocatorioCodigo", "long"), ("srp", "bool"),
+    ("amparoLegal.codigo", "long"),
+]
+_OK_TYPES = {"long": "('BIGINT', 'UBIGINT')", "money": "('BIGINT', 'UBIGINT', 'DOUBLE')", "bool": "('BOOLEAN')"}
+
+QUARANTINE_RECORDS = FEED_PRELUDE + ", checks AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT run_id, page, pos, '{path}' AS field, json_type(rec, '$.{path}') AS t,"
+    f" CAST(json_extract(rec, '$.{path}') AS VARCHAR) AS raw_value,"
+    f" json_type(rec, '$.{path}') IN {_OK_TYPES[kind]} AS ok FROM records"
+    for path, kind in _TYPED
+) + """
+)
+SELECT run_id, page, pos, field, raw_value FROM checks WHERE t IS NOT NULL AND t <> 'NULL' AND NOT ok
+"""
+
+ALL["quarantine_records"] = QUARANTINE_RECORDS

@@ -48,22 +48,31 @@ def nested_rebuild(records: DataFrame) -> DataFrame:
     return normalize(records).select("run_id", "page", "pos", *[s for s, _, _ in NESTED_FIELDS])
 
 
+def _typed_column(path: str) -> Column:
+    """Stored column holding the typed value of a raw path."""
+    parts = path.split(".")
+    stored = {raw: s for s, raw, _ in TOP_FIELDS}
+    if len(parts) == 1:
+        return F.col(stored[parts[0]])
+    parent = {raw: (s, {r: leaf for leaf, r, _ in leaves}) for s, raw, leaves in NESTED_FIELDS}[parts[0]]
+    return F.col(parent[0])[parent[1][parts[1]]]
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """One row per record and typed field whose value has the wrong JSON type:
     the raw camelCase path and the value as received JSON text.
 
-    Records are first screened with the typed parse (a typed field came back
-    null although its name occurs in the text); only those are re-parsed as
-    variants to read the JSON type, so clean records are parsed once.
+    `records` holds record_json and, when already normalized, the stored
+    columns. Records are screened on the typed values (a typed field is null
+    although its name occurs in the text); only those are re-parsed as
+    variants to read the JSON type, so clean records are parsed at most once.
     """
-    raw = F.from_json(F.col("record_json"), RAW_RECORD_SCHEMA)
-    suspects = []
-    for path, _ in TYPED_RAW_PATHS:
-        leaf = path.split(".")[-1]
-        typed = raw
-        for part in path.split("."):
-            typed = typed[part]
-        suspects.append(typed.isNull() & F.col("record_json").contains(f'"{leaf}"'))
+    if "ano_compra" not in records.columns:
+        records = normalize(records, keep=["run_id", "page", "pos", "record_json"])
+    suspects = [
+        _typed_column(path).isNull() & F.col("record_json").contains(f'"{path.split(".")[-1]}"')
+        for path, _ in TYPED_RAW_PATHS
+    ]
     screened = records.where(F.greatest(*[s.cast("int") for s in suspects]) == 1)
     v = F.try_parse_json(F.col("record_json"))
     rows = F.array(*[
