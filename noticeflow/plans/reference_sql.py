@@ -566,3 +566,78 @@ SELECT run_id, page, pos, field, raw_value FROM checks WHERE t IS NOT NULL AND t
 """
 
 ALL["quarantine_records"] = QUARANTINE_RECORDS
+
+# ---- digests ---------------------------------------------------------------
+
+_MONEY = "'R$ ' || format('{:,.2f}', coalesce(valor_total_estimado, 0.0))"
+
+FORMAT_MONEY = f"SELECT numero_controle_pncp, {_MONEY} AS valor_text FROM notices"
+
+_ALERT_LINE = (
+    "'[' || coalesce(uf_sigla, '??') || '] ' || left(coalesce(nullif(objeto_compra, ''), 'N/A'), 70)"
+    " || ' | Encerra: ' || coalesce(data_encerramento_proposta, 'N/A') || ' | Valor est.: ' || " + _MONEY
+)
+
+REPORT_LINES = ALERTS + f"SELECT numero_controle_pncp, {_ALERT_LINE} AS line FROM alerts"
+
+ALERT_DIGEST = ALERTS + f"""
+SELECT CAST(row_number() OVER (ORDER BY data_encerramento_proposta, numero_controle_pncp NULLS FIRST) AS INTEGER) AS alert_rank,
+  {_ALERT_LINE} AS line, (SELECT count(*) FROM alerts) AS total_alertas
+FROM alerts
+"""
+
+NEW_NOTICE_DIGEST = "WITH s AS (" + NEW_SAMPLE + f""")
+SELECT sample_rank, '[' || coalesce(uf_sigla, '??') || '] ' || left(coalesce(nullif(objeto_compra, ''), 'N/A'), 65)
+  || ' | ' || {_MONEY} AS line
+FROM s
+"""
+
+# ---- feed history ----------------------------------------------------------
+
+_STATE = "struct_pack(" + ", ".join(f"{c} := {c}" for c in INGESTED.split(", ")) + ")"
+
+NOTICE_VERSIONS = FEED_PRELUDE + f"""
+, seq AS (
+  SELECT *, {_STATE} AS state,
+    lag({_STATE}) OVER (PARTITION BY numero_controle_pncp ORDER BY run_id, page, pos) AS prev,
+    row_number() OVER (PARTITION BY numero_controle_pncp ORDER BY run_id, page, pos) AS rn
+  FROM norm
+), numbered AS (
+  SELECT *, sum(CASE WHEN rn = 1 OR prev IS DISTINCT FROM state THEN 1 ELSE 0 END)
+    OVER (PARTITION BY numero_controle_pncp ORDER BY run_id, page, pos ROWS UNBOUNDED PRECEDING) AS version
+  FROM seq
+)
+SELECT numero_controle_pncp, CAST(version AS INTEGER) AS version, min(run_id) AS first_run_id,
+  max(run_id) AS last_run_id, count(*) AS arrivals, any_value(valor_total_estimado) AS valor_total_estimado,
+  any_value(situacao_compra_id) AS situacao_compra_id, any_value(data_encerramento_proposta) AS data_encerramento_proposta
+FROM numbered GROUP BY numero_controle_pncp, version
+"""
+
+FEED_REDUNDANCY = FEED_PRELUDE + f"""
+, seq AS (
+  SELECT *, {_STATE} AS state,
+    lag({_STATE}) OVER (PARTITION BY numero_controle_pncp ORDER BY run_id, page, pos) AS prev,
+    row_number() OVER (PARTITION BY numero_controle_pncp ORDER BY run_id, page, pos) AS rn
+  FROM norm
+), stored AS (
+  SELECT numero_controle_pncp AS sk, {_STATE} AS sstate FROM notices
+), kinds AS (
+  SELECT q.run_id,
+    CASE WHEN q.rn = 1 AND s.sk IS NULL AND NOT (q.numero_controle_pncp IS NULL AND s.sstate IS NOT NULL) THEN 'new'
+         WHEN (CASE WHEN q.rn = 1 THEN s.sstate ELSE q.prev END) IS NOT DISTINCT FROM q.state THEN 'same'
+         ELSE 'revised' END AS kind
+  FROM seq q LEFT JOIN stored s ON q.numero_controle_pncp IS NOT DISTINCT FROM s.sk
+)
+SELECT run_id, count(*) AS records, count(*) FILTER (WHERE kind = 'new') AS new,
+  count(*) FILTER (WHERE kind = 'same') AS same, count(*) FILTER (WHERE kind = 'revised') AS revised
+FROM kinds GROUP BY run_id
+"""
+
+ALL.update({
+    "format_money": FORMAT_MONEY,
+    "report_lines": REPORT_LINES,
+    "alert_digest": ALERT_DIGEST,
+    "new_notice_digest": NEW_NOTICE_DIGEST,
+    "notice_versions": NOTICE_VERSIONS,
+    "feed_redundancy": FEED_REDUNDANCY,
+})
