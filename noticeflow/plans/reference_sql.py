@@ -641,3 +641,50 @@ ALL.update({
     "notice_versions": NOTICE_VERSIONS,
     "feed_redundancy": FEED_REDUNDANCY,
 })
+
+# ---- the daily run -----------------------------------------------------------
+
+DAILY_SUMMARY = FEED_PRELUDE + _lww_of("""
+  SELECT DISTINCT run_id FROM notice_pages
+  WHERE modality_code = 1 AND window_start = '20260423' AND window_end = '20260424'
+""") + ", merged AS (" + _merged("lww_sub") + f"""),
+batch AS (SELECT * FROM norm WHERE run_id IN (SELECT run_id FROM chosen)),
+alerts AS (
+  SELECT * FROM merged
+  WHERE data_encerramento_proposta >= '2026-04-24T12:00:00' AND data_encerramento_proposta <= '2026-05-01T12:00:00'
+),
+flags AS (
+  SELECT numero_controle_pncp,
+    bool_or(starts_with(data_publicacao_pncp, '2026-04-24')) AS t,
+    bool_or(starts_with(data_publicacao_pncp, '2026-04-23')) AS y
+  FROM merged WHERE numero_controle_pncp IS NOT NULL AND numero_controle_pncp <> ''
+    AND (starts_with(data_publicacao_pncp, '2026-04-24') OR starts_with(data_publicacao_pncp, '2026-04-23'))
+  GROUP BY numero_controle_pncp
+),
+pending AS (
+  SELECT numero_controle_pncp FROM merged WHERE segmento_mei IS NULL AND objeto_compra IS NOT NULL
+  ORDER BY numero_controle_pncp NULLS FIRST LIMIT 50
+),
+first_call AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY numero_controle_pncp ORDER BY called_at, call_id) AS rn
+                 FROM model_replies) WHERE rn = 1
+),
+outcomes AS (
+  SELECT CASE WHEN c.error IS NULL AND c.reply IS NOT NULL THEN 'labelled' ELSE 'error' END AS outcome
+  FROM pending p LEFT JOIN first_call c ON p.numero_controle_pncp IS NOT DISTINCT FROM c.numero_controle_pncp
+)
+SELECT '20260423' AS period_start, '20260424' AS period_end,
+  (SELECT count(*) FROM batch) AS raw_records_count,
+  (SELECT count(*) FROM batch) AS transformed_records_count,
+  (SELECT count(*) FROM batch) AS processed_records_count,
+  (SELECT count(*) FROM alerts) AS total_alertas,
+  (SELECT count(*) FILTER (WHERE y) FROM flags) AS total_ontem,
+  (SELECT count(*) FILTER (WHERE t) FROM flags) AS total_hoje,
+  (SELECT count(*) FILTER (WHERE t AND NOT y) FROM flags) AS novas_oportunidades,
+  (SELECT count(*) FILTER (WHERE y AND NOT t) FROM flags) AS encerradas,
+  (SELECT count(*) FROM outcomes) AS total_processados,
+  (SELECT count(*) FILTER (WHERE outcome = 'labelled') FROM outcomes) AS categorizados,
+  (SELECT count(*) FILTER (WHERE outcome = 'error') FROM outcomes) AS erros
+"""
+
+ALL["daily_summary"] = DAILY_SUMMARY

@@ -153,9 +153,11 @@ def accepted_pages(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame
 
     `runs` optionally narrows the runs (a DataFrame with a run_id column).
     """
-    verdicts = page_verdicts(pages).where(F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
     if runs is not None:
-        verdicts = verdicts.join(runs.select("run_id").distinct(), "run_id", "left_semi")
+        # Verdicts are per run, so narrowing first gives the same answer and
+        # parses only the chosen runs' bodies.
+        pages = pages.join(bounded(runs.select("run_id").distinct()), "run_id", "left_semi")
+    verdicts = page_verdicts(pages).where(F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
     verdicts = verdicts.select("run_id", "page", "end_page", "fetched_at", "copies").persist(
         StorageLevel.MEMORY_AND_DISK)
     run_ends = bounded(verdicts.groupBy("run_id").agg(F.max("end_page").alias("end_page")))
