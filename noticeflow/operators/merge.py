@@ -79,16 +79,24 @@ def field_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     b = incoming.select(F.col(KEY).alias("_bk"), F.struct(*INGESTED_COLUMNS).alias("_b"))
     j = s.join(b, F.col("_k").eqNullSafe(F.col("_bk")), "inner")
 
-    def as_json(c: Column) -> Column:
-        # to_json of a one-field struct renders any value type as JSON; the
-        # wrapper is then cut away. Nulls stay SQL null.
+    types = {f.name: f.dataType.typeName() for f in stored.schema.fields}
+
+    def as_json(c: Column, kind: str) -> Column:
+        # Doubles are written as plain decimals with their shortest
+        # round-trip digits (14530331.79, 100.0), as JSON producers write
+        # them; anything else through to_json of a one-field struct, whose
+        # wrapper is cut away. Nulls stay SQL null.
+        if kind == "double":
+            plain = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
+            text = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+            return F.coalesce(text, c.cast("string"))
         wrapped = F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})
         return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
             F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1))
 
     diffs = F.array(*[
-        F.struct(F.lit(c).alias("field"), as_json(F.col(f"_s.{c}")).alias("old_value"),
-                 as_json(F.col(f"_b.{c}")).alias("new_value"),
+        F.struct(F.lit(c).alias("field"), as_json(F.col(f"_s.{c}"), types[c]).alias("old_value"),
+                 as_json(F.col(f"_b.{c}"), types[c]).alias("new_value"),
                  (~F.col(f"_s.{c}").eqNullSafe(F.col(f"_b.{c}"))).alias("changed"))
         for c in INGESTED_COLUMNS
     ])

@@ -688,3 +688,21 @@ SELECT '20260423' AS period_start, '20260424' AS period_end,
 """
 
 ALL["daily_summary"] = DAILY_SUMMARY
+
+FIELD_CHANGES = FEED_PRELUDE + """
+, pairs AS (
+  SELECT b.numero_controle_pncp AS k, s AS o, b AS n
+  FROM notices s JOIN lww b ON s.numero_controle_pncp IS NOT DISTINCT FROM b.numero_controle_pncp
+), cells AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT k, '{c}' AS field, o.{c} IS DISTINCT FROM n.{c} AS changed,"
+    f" CAST(to_json(o.{c}) AS VARCHAR) AS old_value, CAST(to_json(n.{c}) AS VARCHAR) AS new_value FROM pairs"
+    for c in INGESTED.split(", ")
+) + """
+)
+SELECT k AS numero_controle_pncp, field, CASE WHEN old_value = 'null' THEN NULL ELSE old_value END AS old_value,
+  CASE WHEN new_value = 'null' THEN NULL ELSE new_value END AS new_value
+FROM cells WHERE changed
+"""
+
+ALL["field_changes"] = FIELD_CHANGES
