@@ -397,3 +397,7 @@ def model_enrich(spark: SparkSession, folder: str, client_factory=None,
     enrich(prompts, client_factory or OfflineKeywordClient, rate_per_partition, partitions).write.parquet(
         f"{work}/outcomes")
     return spark.read.parquet(f"{work}/outcomes")
+
+
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_coverage(tables.pages(spark, folder))

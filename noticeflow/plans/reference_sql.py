@@ -706,3 +706,16 @@ FROM cells WHERE changed
 """
 
 ALL["field_changes"] = FIELD_CHANGES
+
+FEED_COVERAGE = FEED_PRELUDE + """
+, runs AS (
+  SELECT s.run_id, any_value(s.modality_code) AS modality_code, any_value(s.window_end) AS window_end,
+    any_value(v.accepted) AS accepted, any_value(v.scope_records) AS records
+  FROM scoped s JOIN verdict v USING (run_id) GROUP BY s.run_id
+)
+SELECT modality_code, window_end, count(*) AS runs, count(*) FILTER (WHERE accepted) AS accepted_runs,
+  bool_or(accepted) AS covered, CAST(coalesce(sum(records) FILTER (WHERE accepted), 0) AS BIGINT) AS records
+FROM runs GROUP BY modality_code, window_end
+"""
+
+ALL["feed_coverage"] = FEED_COVERAGE

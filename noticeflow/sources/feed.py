@@ -236,3 +236,17 @@ def land_pages(pages: DataFrame, landing_dir: str, files_per_day: int = 1) -> No
         .partitionBy("fetch_day")
         .parquet(landing_dir)
     )
+
+
+def feed_coverage(pages: DataFrame) -> DataFrame:
+    """Per requested modality and window end day: fetch runs attempted, runs
+    accepted, whether the day is covered by an accepted run, and the records
+    those accepted runs delivered. An uncovered day means reports on it miss
+    notices until a later run fetches it again."""
+    runs = run_health(pages)
+    return runs.groupBy("modality_code", "window_end").agg(
+        F.count(F.lit(1)).cast("long").alias("runs"),
+        F.count_if("accepted").cast("long").alias("accepted_runs"),
+        F.bool_or("accepted").alias("covered"),
+        F.coalesce(F.sum(F.when(F.col("accepted"), F.col("records"))), F.lit(0)).cast("long").alias("records"),
+    )
