@@ -7,7 +7,7 @@ count, which runs are complete, and turns accepted pages into one raw record
 per array element, keeping the arrival position (run_id, page, pos).
 
 Scale notes: page bodies are the bulk of the data. The page verdict is
-computed from a narrow per-page summary (no bodies), which is persisted so the
+computed from a narrow per-page summary (no bodies), which is checkpointed so the
 verdict is evaluated once; records are then decoded in a single map-side pass
 over the bodies of accepted pages only. The run-level filter is a broadcast
 join behind a row-count bound, and page copies are deduplicated by a shuffle
@@ -16,7 +16,6 @@ of only those pages that landed more than once.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -158,8 +157,9 @@ def accepted_pages(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame
         # parses only the chosen runs' bodies.
         pages = pages.join(bounded(runs.select("run_id").distinct()), "run_id", "left_semi")
     verdicts = page_verdicts(pages).where(F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
-    verdicts = verdicts.select("run_id", "page", "end_page", "fetched_at", "copies").persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # Materialized once as a reliable checkpoint: the size checks and the
+    # joins below read the same verdicts, never a stale cached plan.
+    verdicts = verdicts.select("run_id", "page", "end_page", "fetched_at", "copies").checkpoint(eager=True)
     run_ends = bounded(verdicts.groupBy("run_id").agg(F.max("end_page").alias("end_page")))
     repeated = bounded(
         verdicts.where(F.col("copies") > 1).select("run_id", "page", F.col("fetched_at").alias("keep_at"))
@@ -225,13 +225,13 @@ def window_runs(pages: DataFrame, start: str, end: str, modality: int | None) ->
     return pages.where(cond).select("run_id").distinct()
 
 
-def land_pages(pages: DataFrame, landing_dir: str, files_per_day: int = 1) -> None:
+def land_pages(pages: DataFrame, landing_dir: str) -> None:
     """Write pages to a landing directory, one folder per fetch day, the way a
-    fetcher lands them; a stream over the folder sees each day as new files."""
+    fetcher lands them; a stream over the folder sees each day as new files.
+    Each input partition writes its own file per day it holds (no shuffle)."""
     (
         pages.withColumn("fetch_day", F.date_format("fetched_at", "yyyy-MM-dd"))
-        .repartition(files_per_day, "fetch_day")
-        .sortWithinPartitions("fetched_at", "run_id", "page")
+        .sortWithinPartitions("fetch_day", "fetched_at", "run_id", "page")
         .write.mode("errorifexists")
         .partitionBy("fetch_day")
         .parquet(landing_dir)

@@ -35,7 +35,7 @@ def _run(spark: SparkSession, landing_dir: str, state_dir: str, emit, max_files_
     q.awaitTermination()
 
 
-def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 10) -> DataFrame:
+def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
     """Distinct non-null keys per publication day over all accepted runs."""
     pairs_dir = f"{state_dir}/day_keys"
 
@@ -49,7 +49,7 @@ def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_
             .groupBy("day").agg(F.count_distinct(KEY).cast("long").alias("notices")))
 
 
-def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 10) -> DataFrame:
+def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
     """Per key: first accepted run holding it, earliest fetch of a page of that
     run holding it, and the number of accepted runs holding it."""
     seen_dir = f"{state_dir}/key_runs"

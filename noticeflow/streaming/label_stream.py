@@ -23,11 +23,11 @@ LANDED_REPLY_SCHEMA = REPLY_SCHEMA.add("call_day", "string")
 def land_replies(replies: DataFrame, landing_dir: str) -> None:
     """Write replies as a landing folder, one folder per call day."""
     (replies.withColumn("call_day", F.date_format("called_at", "yyyy-MM-dd"))
-     .repartition(1, "call_day").write.partitionBy("call_day").parquet(landing_dir))
+     .sortWithinPartitions("call_day", "called_at").write.partitionBy("call_day").parquet(landing_dir))
 
 
 def stream_label_patch(spark: SparkSession, landing_dir: str, notices: DataFrame, state_dir: str,
-                       max_files_per_trigger: int | None = 10) -> SnapshotStore:
+                       max_files_per_trigger: int | None = 25) -> SnapshotStore:
     best = SnapshotStore(spark, f"{state_dir}/best_calls")
     table = SnapshotStore(spark, f"{state_dir}/table")
     pending = notices.where(F.col(LABEL).isNull() & F.col("objeto_compra").isNotNull()).select(KEY)
