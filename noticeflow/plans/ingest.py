@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from noticeflow.operators.merge import last_write_wins, upsert
 from noticeflow.schema import INGESTED_COLUMNS, KEY
 from noticeflow.sources import feed
-from noticeflow.sources.records import normalize, quarantine
+from noticeflow.sources.records import normalize, quarantine, type_suspect
 from noticeflow.sources.store import SnapshotStore, assert_mergeable, read_notices
 
 RECORD_META = ["run_id", "page", "pos", "window_start", "window_end", "modality_code", "fetched_at"]
@@ -81,7 +81,11 @@ def ingest(spark: SparkSession, pages: DataFrame, stored: DataFrame, work_dir: s
     count table. Counts are observed during the writes (no extra jobs).
     """
     batch_path = f"{work_dir}/batch"
-    records, batch_obs = _counted(feed_records(pages, runs, with_json=True), "batch")
+    # The record text is kept only for records that may hold a wrong-typed
+    # value (the quarantine's input), not as a second copy of the feed.
+    decoded = feed_records(pages, runs, with_json=True)
+    decoded = decoded.withColumn("record_json", F.when(type_suspect(), F.col("record_json")))
+    records, batch_obs = _counted(decoded, "batch")
     records.write.parquet(batch_path)
     processed = batch_obs.get["rows"]
     batch = spark.read.parquet(batch_path)

@@ -58,6 +58,17 @@ def _typed_column(path: str) -> Column:
     return F.col(parent[0])[parent[1][parts[1]]]
 
 
+def type_suspect() -> Column:
+    """True for a normalized record (with record_json) where some typed field
+    came back null although its name occurs in the record text: the only
+    records that can hold a wrong-typed value."""
+    suspects = [
+        _typed_column(path).isNull() & F.col("record_json").contains(f'"{path.split(".")[-1]}"')
+        for path, _ in TYPED_RAW_PATHS
+    ]
+    return F.coalesce(F.greatest(*[s.cast("int") for s in suspects]), F.lit(0)) == 1
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """One row per record and typed field whose value has the wrong JSON type:
     the raw camelCase path and the value as received JSON text.
@@ -69,11 +80,7 @@ def quarantine(records: DataFrame) -> DataFrame:
     """
     if "ano_compra" not in records.columns:
         records = normalize(records, keep=["run_id", "page", "pos", "record_json"])
-    suspects = [
-        _typed_column(path).isNull() & F.col("record_json").contains(f'"{path.split(".")[-1]}"')
-        for path, _ in TYPED_RAW_PATHS
-    ]
-    screened = records.where(F.greatest(*[s.cast("int") for s in suspects]) == 1)
+    screened = records.where(type_suspect())
     v = F.try_parse_json(F.col("record_json"))
     rows = F.array(*[
         F.struct(F.lit(path).alias("field"), F.lit(kind).alias("kind"),
