@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from noticeflow.functions.dates import date_bounds
 from noticeflow.operators import alerts as A
 from noticeflow.operators import classify as C
 from noticeflow.operators import keysets as K
@@ -14,11 +15,6 @@ from noticeflow.plans import classification as CL
 from noticeflow.plans import ingest as I
 
 
-def period(as_of: datetime) -> tuple[str, str]:
-    """Default ingest range: yesterday to today, as YYYYMMDD."""
-    return (as_of - timedelta(days=1)).strftime("%Y%m%d"), as_of.strftime("%Y%m%d")
-
-
 def exact_window_runs(pages: DataFrame, start: str, end: str, modality: int) -> DataFrame:
     return pages.where(
         (F.col("window_start") == start) & (F.col("window_end") == end) & (F.col("modality_code") == modality)
@@ -26,16 +22,16 @@ def exact_window_runs(pages: DataFrame, start: str, end: str, modality: int) ->
 
 
 def run_daily(spark: SparkSession, pages: DataFrame, notices: DataFrame, replies: DataFrame, work_dir: str,
-              as_of: datetime, modality: int = 1, days: int = 7, limit: int = 50) -> DataFrame:
-    start, end = period(as_of)
-    today = as_of.strftime("%Y-%m-%d")
-    yesterday = (as_of - timedelta(days=1)).strftime("%Y-%m-%d")
+              as_of: datetime, modality: int = 1, days: int = 7, limit: int = 50,
+              day_zone: str = "UTC") -> DataFrame:
+    bounds = date_bounds(as_of, days, day_zone)
+    start, end, today, yesterday = bounds.period_start, bounds.period_end, bounds.today, bounds.yesterday
 
     ingested = I.ingest(spark, pages, notices, f"{work_dir}/ingest",
                         exact_window_runs(pages, start, end, modality))
     table = ingested.table(spark)
 
-    alerts = A.alert_count(A.deadline_alerts(table, as_of, days))
+    alerts = A.alert_count(A.nested_project(A.deadline_window(table, bounds.alert_from, bounds.alert_to)))
     comparison = K.comparison_counts(K.key_flags(table, today, yesterday))
     batch = C.pending_batch(table, limit).select("objeto_compra", C.KEY)
     classified = CL.classify(spark, table, batch, replies, f"{work_dir}/classify")
