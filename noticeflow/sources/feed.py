@@ -23,6 +23,21 @@ from noticeflow.schema import ENVELOPE_SCHEMA, PAGE_SCHEMA
 from noticeflow.sizing import bounded
 
 PAGE_META_COLUMNS = ["run_id", "page", "window_start", "window_end", "modality_code"]
+# Physical identity of a landed page row (Parquet file and row index).
+IDENTITY = ["_src_file", "_src_row"]
+
+
+def with_identity(pages: DataFrame) -> DataFrame:
+    """Pages with their file path and row index when they come straight from
+    a file scan; unchanged otherwise. The identity is stable across scans, so
+    one copy of a repeated page can be picked without shuffling bodies."""
+    if all(c in pages.columns for c in IDENTITY):
+        return pages
+    try:
+        return pages.withColumn("_src_file", F.col("_metadata.file_path")).withColumn(
+            "_src_row", F.col("_metadata.row_index"))
+    except Exception:
+        return pages
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -47,10 +62,11 @@ def page_summary(pages: DataFrame) -> DataFrame:
     """One narrow row per landed page row: status, body state, pages left and
     record count. Bodies are parsed here and then dropped."""
     env = _envelope(F.col("body"))
+    ident = [c for c in IDENTITY if c in pages.columns]
     return (
-        pages.select(*PAGE_META_COLUMNS, "fetched_at", "http_status", F.col("body"), env.alias("env"))
+        pages.select(*PAGE_META_COLUMNS, "fetched_at", "http_status", *ident, F.col("body"), env.alias("env"))
         .select(
-            *PAGE_META_COLUMNS, "fetched_at", "http_status",
+            *PAGE_META_COLUMNS, "fetched_at", "http_status", *ident,
             body_state(F.col("body"), F.col("env")).alias("body_state"),
             F.col("env.paginasRestantes").alias("remaining"),
             F.coalesce(F.size(F.col("env.data")), F.lit(0)).cast("int").alias("n_records"),
@@ -62,9 +78,10 @@ def page_summary(pages: DataFrame) -> DataFrame:
 def counted_pages(summary: DataFrame) -> DataFrame:
     """Per (run_id, page) the copy with the latest fetched_at; identical
     copies count once. Adds `copies`, the number of landed rows of the page."""
+    ident = [c for c in IDENTITY if c in summary.columns]
     winner = F.max(F.struct(
         "fetched_at", "http_status", "body_state", "remaining", "n_records",
-        "window_start", "window_end", "modality_code",
+        "window_start", "window_end", "modality_code", *ident,
     ))
     return (
         summary.groupBy("run_id", "page")
@@ -152,23 +169,32 @@ def accepted_pages(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame
 
     `runs` optionally narrows the runs (a DataFrame with a run_id column).
     """
+    pages = with_identity(pages)
     if runs is not None:
         # Verdicts are per run, so narrowing first gives the same answer and
         # parses only the chosen runs' bodies.
         pages = pages.join(bounded(runs.select("run_id").distinct()), "run_id", "left_semi")
+    identified = all(c in pages.columns for c in IDENTITY)
     verdicts = page_verdicts(pages).where(F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
     # Materialized once as a reliable checkpoint: the size checks and the
     # joins below read the same verdicts, never a stale cached plan.
-    verdicts = verdicts.select("run_id", "page", "end_page", "fetched_at", "copies").checkpoint(eager=True)
+    verdicts = verdicts.select(
+        "run_id", "page", "end_page", "fetched_at", "copies", *(IDENTITY if identified else [])
+    ).checkpoint(eager=True)
     run_ends = bounded(verdicts.groupBy("run_id").agg(F.max("end_page").alias("end_page")))
-    repeated = bounded(
-        verdicts.where(F.col("copies") > 1).select("run_id", "page", F.col("fetched_at").alias("keep_at"))
-    )
+    keep = [F.col("fetched_at").alias("keep_at")] + (
+        [F.col("_src_file").alias("keep_file"), F.col("_src_row").alias("keep_row")] if identified else [])
+    repeated = bounded(verdicts.where(F.col("copies") > 1).select("run_id", "page", *keep))
     rows = (
         pages.join(run_ends, "run_id")
         .where((F.col("page") >= 1) & (F.col("page") <= F.col("end_page")))
         .join(repeated, ["run_id", "page"], "left")
     )
+    if identified:
+        # One pass: single-copy pages pass, repeated pages keep the chosen row.
+        chosen = F.col("keep_at").isNull() | (
+            (F.col("_src_file") == F.col("keep_file")) & (F.col("_src_row") == F.col("keep_row")))
+        return rows.where(chosen).drop("end_page", "keep_at", "keep_file", "keep_row", *IDENTITY)
     single = rows.where(F.col("keep_at").isNull())
     multi = (
         rows.where(F.col("keep_at").isNotNull() & (F.col("fetched_at") == F.col("keep_at")))
