@@ -4,7 +4,7 @@ Every report of a run takes its bounds from one `as_of` instant: the alert
 window (as_of and as_of + N days, whole seconds, ISO text compared against
 deadline text), and the comparison days and default ingest range (today and
 yesterday on the calendar of a chosen time zone). These are constants of the
-plan, computed once on the driver and folded into the query as literals.
+plan, computed once on the Spark driver and folded into the query as literals.
 """
 
 from __future__ import annotations

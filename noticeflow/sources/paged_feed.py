@@ -1,7 +1,7 @@
 """A Spark data source that reads the paged notice feed directly.
 
 `spark.read.format("noticefeed")` asks the feed for one modality and
-publication window. The driver fetches page 1 to learn how many pages
+publication window. The Spark driver fetches page 1 to learn how many pages
 remain; the remaining pages are split into ranges read in parallel by
 executors, one input partition per range. The last range keeps reading past
 its planned end until the envelope says no pages remain, so a feed that grows
