@@ -387,10 +387,11 @@ def segment_model_predict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_enrich(spark: SparkSession, folder: str, client_factory=None,
-                 rate_per_partition: float | None = None, partitions: int | None = None) -> DataFrame:
+                 rate_per_partition: float | None = 25.0, partitions: int | None = 8) -> DataFrame:
     """Send every pending notice's prompt to a text model and save each
-    outcome once. Without a client factory an offline keyword client answers,
-    so the job runs where there is no network."""
+    outcome once, at most `rate_per_partition` calls per second in each of
+    `partitions` partitions. Without a client factory an offline keyword
+    client answers, so the job runs where there is no network."""
     from noticeflow.operators.enrich import OfflineKeywordClient, enrich
     work = new_work_dir(spark, "enrich")
     prompts = C.prompts(C.pending_rows(tables.notices(spark, folder)))

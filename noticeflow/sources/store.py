@@ -78,7 +78,7 @@ class SnapshotStore:
                 version = int(name[len(_PREFIX):].split("-")[0])
             except ValueError:
                 continue
-            out.append((version, status.getPath().toString()))
+            out.append((version, f"{self.root}/{name}"))
         return sorted(out)
 
     def _committed(self, path: str) -> bool:
