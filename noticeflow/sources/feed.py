@@ -7,15 +7,17 @@ count, which runs are complete, and turns accepted pages into one raw record
 per array element, keeping the arrival position (run_id, page, pos).
 
 Scale notes: page bodies are the bulk of the data. The page verdict is
-computed from a narrow per-page summary (no bodies), which is checkpointed so the
-verdict is evaluated once; records are then decoded in a single map-side pass
-over the bodies of accepted pages only. The run-level filter is a broadcast
-join behind a row-count bound, and page copies are deduplicated by a shuffle
-of only those pages that landed more than once.
+computed from a narrow per-page summary (no bodies), which is checkpointed so
+the verdict is evaluated once; records are then decoded in a single map-side
+pass over the bodies of accepted pages only. The run-level filter is a
+broadcast join behind a row-count bound. A page that landed more than once is
+resolved by the physical identity (file, row) of its chosen copy, so no body
+is shuffled; sources without that identity shuffle only the repeated pages.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def with_identity(pages: DataFrame) -> DataFrame:
     try:
         return pages.withColumn("_src_file", F.col("_metadata.file_path")).withColumn(
             "_src_row", F.col("_metadata.row_index"))
-    except Exception:
+    except AnalysisException:
         return pages
 
 
