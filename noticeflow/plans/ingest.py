@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.operators.merge import last_write_wins, upsert
-from noticeflow.schema import INGESTED_COLUMNS, KEY
+from noticeflow.schema import INGESTED_COLUMNS
 from noticeflow.sources import feed
 from noticeflow.sources.records import normalize, quarantine, type_suspect
 from noticeflow.sources.store import SnapshotStore, assert_mergeable, read_notices

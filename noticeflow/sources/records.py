@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticeflow.functions.text import clean_text
-from noticeflow.schema import INGESTED_COLUMNS, KEY, NESTED_FIELDS, RAW_RECORD_SCHEMA, TOP_FIELDS, TYPED_RAW_PATHS
+from noticeflow.schema import NESTED_FIELDS, RAW_RECORD_SCHEMA, TOP_FIELDS, TYPED_RAW_PATHS
 
 # JSON types each typed kind accepts, as schema_of_variant names them.
 _ACCEPTED_TYPES = {
@@ -103,9 +103,3 @@ def quarantine(records: DataFrame) -> DataFrame:
         ok = cond if ok is None else ok | cond
     return checks.where(~ok).select("run_id", "page", "pos", "field", "raw_value")
 
-
-def clean_key(c: Column) -> Column:
-    return clean_text(c)
-
-
-__all__ = ["normalize", "nested_rebuild", "quarantine", "notice_columns", "INGESTED_COLUMNS", "KEY"]
