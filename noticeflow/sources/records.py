@@ -58,14 +58,22 @@ def _typed_column(path: str) -> Column:
     return F.col(parent[0])[parent[1][parts[1]]]
 
 
+def _occurrences(text: Column, needle: str) -> Column:
+    return (F.length(text) - F.length(F.replace(text, F.lit(needle), F.lit("")))) / len(needle)
+
+
 def type_suspect() -> Column:
     """True for a normalized record (with record_json) where some typed field
-    came back null although its name occurs in the record text: the only
-    records that can hold a wrong-typed value."""
-    suspects = [
-        _typed_column(path).isNull() & F.col("record_json").contains(f'"{path.split(".")[-1]}"')
-        for path, _ in TYPED_RAW_PATHS
-    ]
+    came back null although its name occurs in the record text with a value
+    other than a compact JSON null: the only records that can hold a
+    wrong-typed value. Other spellings of null stay suspects and are settled
+    by the exact type check."""
+    text = F.col("record_json")
+    suspects = []
+    for path, _ in TYPED_RAW_PATHS:
+        name = f'"{path.split(".")[-1]}"'
+        named = _occurrences(text, name) > _occurrences(text, f"{name}:null")
+        suspects.append(_typed_column(path).isNull() & named)
     return F.coalesce(F.greatest(*[s.cast("int") for s in suspects]), F.lit(0)) == 1
 
 
