@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from noticeflow.schema import ENVELOPE_SCHEMA, PAGE_SCHEMA
-from noticeflow.sizing import bounded
+from noticeflow.sizing import bounded, broadcast_if
 
 PAGE_META_COLUMNS = ["run_id", "page", "window_start", "window_end", "modality_code"]
 # Physical identity of a landed page row (Parquet file and row index).
@@ -183,10 +183,13 @@ def accepted_pages(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame
     verdicts = verdicts.select(
         "run_id", "page", "end_page", "fetched_at", "copies", *(IDENTITY if identified else [])
     ).checkpoint(eager=True)
-    run_ends = bounded(verdicts.groupBy("run_id").agg(F.max("end_page").alias("end_page")))
+    # Both broadcast sides are sized in one pass over the checkpointed verdicts.
+    sizes = verdicts.agg(F.count_distinct("run_id").alias("runs"),
+                         F.count_if(F.col("copies") > 1).alias("repeated")).first()
+    run_ends = broadcast_if(verdicts.groupBy("run_id").agg(F.max("end_page").alias("end_page")), sizes["runs"])
     keep = [F.col("fetched_at").alias("keep_at")] + (
         [F.col("_src_file").alias("keep_file"), F.col("_src_row").alias("keep_row")] if identified else [])
-    repeated = bounded(verdicts.where(F.col("copies") > 1).select("run_id", "page", *keep))
+    repeated = broadcast_if(verdicts.where(F.col("copies") > 1).select("run_id", "page", *keep), sizes["repeated"])
     rows = (
         pages.join(run_ends, "run_id")
         .where((F.col("page") >= 1) & (F.col("page") <= F.col("end_page")))
