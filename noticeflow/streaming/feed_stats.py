@@ -1,10 +1,11 @@
 """Running feed statistics over streamed pages: distinct notices per
 publication day and each notice's first delivery.
 
-Both keep their state as small tables in the state folder, written per
-micro-batch under the batch id (rewritten on replay), holding only
-(day, key) or (key, run) pairs; the final figures are one grouped pass over
-that state. Only records of accepted runs count (see RunAssembler).
+Both write running figures per micro-batch under the batch id (rewritten on
+replay), holding only (day, key) or (key, run) pairs. The final figures are
+one grouped pass over every run's current records (see RunAssembler), so a
+run whose pages were landed again counts as last judged. Only records of
+accepted runs count.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ from noticeflow.schema import KEY
 from noticeflow.streaming.feed_stream import RunAssembler, read_landed_stream
 
 
-def _run(spark: SparkSession, landing_dir: str, state_dir: str, emit, max_files_per_trigger: int | None) -> None:
+def _run(spark: SparkSession, landing_dir: str, state_dir: str, emit,
+         max_files_per_trigger: int | None) -> RunAssembler:
     assembler = RunAssembler(spark, state_dir)
 
     def on_batch(pages: DataFrame, batch_id: int) -> None:
         if pages.isEmpty():
             return
-        emit(assembler.add(pages, batch_id), batch_id)
+        records, _ = assembler.add(pages, batch_id)
+        emit(records, batch_id)
 
     q = (
         read_landed_stream(spark, landing_dir, max_files_per_trigger).writeStream
@@ -33,6 +36,7 @@ def _run(spark: SparkSession, landing_dir: str, state_dir: str, emit, max_files_
         .start()
     )
     q.awaitTermination()
+    return assembler
 
 
 def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
@@ -44,9 +48,10 @@ def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_
          .select(first_day(F.col("data_publicacao_pncp")).alias("day"), KEY).distinct()
          .write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}"))
 
-    _run(spark, landing_dir, state_dir, emit, max_files_per_trigger)
-    return (spark.read.schema("day string, numero_controle_pncp string").parquet(pairs_dir)
-            .groupBy("day").agg(F.count_distinct(KEY).cast("long").alias("notices")))
+    records = _run(spark, landing_dir, state_dir, emit, max_files_per_trigger).current_records()
+    return (records.where(F.col(KEY).isNotNull() & F.col("data_publicacao_pncp").isNotNull())
+            .groupBy(first_day(F.col("data_publicacao_pncp")).alias("day"))
+            .agg(F.count_distinct(KEY).cast("long").alias("notices")))
 
 
 def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
@@ -58,9 +63,8 @@ def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_
         (records.where(F.col(KEY).isNotNull()).groupBy(KEY, "run_id").agg(F.min("fetched_at").alias("at"))
          .write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}"))
 
-    _run(spark, landing_dir, state_dir, emit, max_files_per_trigger)
-    seen = spark.read.schema("numero_controle_pncp string, run_id bigint, at timestamp").parquet(seen_dir)
-    per_run = seen.groupBy(KEY, "run_id").agg(F.min("at").alias("at"))
+    records = _run(spark, landing_dir, state_dir, emit, max_files_per_trigger).current_records()
+    per_run = records.where(F.col(KEY).isNotNull()).groupBy(KEY, "run_id").agg(F.min("fetched_at").alias("at"))
     return per_run.groupBy(KEY).agg(
         F.min("run_id").alias("first_run_id"),
         F.min_by("at", "run_id").alias("first_fetched_at"),
