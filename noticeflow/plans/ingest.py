@@ -24,9 +24,10 @@ from noticeflow.sources.store import SnapshotStore, assert_mergeable, read_notic
 RECORD_META = ["run_id", "page", "pos", "window_start", "window_end", "modality_code", "fetched_at"]
 
 
-def feed_records(pages: DataFrame, runs: DataFrame | None = None, with_json: bool = False) -> DataFrame:
+def feed_records(pages: DataFrame, runs: DataFrame | None = None, with_json: bool = False,
+                 verdicts: DataFrame | None = None) -> DataFrame:
     """Normalized records of accepted runs with their arrival metadata."""
-    records = feed.page_records(pages, runs)
+    records = feed.page_records(pages, runs, verdicts=verdicts)
     keep = RECORD_META + (["record_json"] if with_json else [])
     return normalize(records, keep=keep)
 

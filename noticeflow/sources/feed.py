@@ -165,11 +165,13 @@ def paged_scan(pages: DataFrame) -> DataFrame:
     )
 
 
-def accepted_pages(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+def accepted_pages(pages: DataFrame, runs: DataFrame | None = None,
+                   verdicts: DataFrame | None = None) -> DataFrame:
     """Landed page rows (bodies included) that count: the chosen copy of each
     page from 1 to the ending page of an accepted run, each exactly once.
 
-    `runs` optionally narrows the runs (a DataFrame with a run_id column).
+    `runs` optionally narrows the runs (a DataFrame with a run_id column);
+    `verdicts` passes page_verdicts already computed on these pages.
     """
     pages = with_identity(pages)
     if runs is not None:
@@ -177,7 +179,8 @@ def accepted_pages(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame
         # parses only the chosen runs' bodies.
         pages = pages.join(bounded(runs.select("run_id").distinct()), "run_id", "left_semi")
     identified = all(c in pages.columns for c in IDENTITY)
-    verdicts = page_verdicts(pages).where(F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
+    verdicts = (page_verdicts(pages) if verdicts is None else verdicts).where(
+        F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
     # Materialized once as a reliable checkpoint: the size checks and the
     # joins below read the same verdicts, never a stale cached plan.
     verdicts = verdicts.select(
@@ -220,7 +223,8 @@ def _element_json(e: Column) -> Column:
     )
 
 
-def page_records(pages: DataFrame, runs: DataFrame | None = None, received_text: bool = False) -> DataFrame:
+def page_records(pages: DataFrame, runs: DataFrame | None = None, received_text: bool = False,
+                 verdicts: DataFrame | None = None) -> DataFrame:
     """One row per element of the data array of each counted page of an
     accepted run: run metadata, fetched_at, pos from 0 and record_json.
 
@@ -228,7 +232,7 @@ def page_records(pages: DataFrame, runs: DataFrame | None = None, received_text:
     unchanged, number text possibly rewritten); with received_text it is
     the element's text exactly as it arrived, cut out of the body in Python.
     """
-    chosen = accepted_pages(pages, runs)
+    chosen = accepted_pages(pages, runs, verdicts)
     env = _envelope(F.col("body"))
     parsed = F.transform(env["data"], _element_json)
     if received_text:
