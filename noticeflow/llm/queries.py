@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeflow.llm import quality_rules, token_counts, token_files, url_rules
+from noticeflow.llm import bpe_sql, page_text, quality_rules, token_counts, token_files, url_rules
 from noticeflow.sources.store import new_work_dir
 
 PAGE_RULES = (
@@ -53,3 +53,17 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str |
     token_files.write_token_files(_table(spark, folder, "documents"), path,
                                   _tokenizer(tokenizer_dir, "byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, decode the ids again, and give checksums of both."""
+    ranks = _tokenizer(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
+    encoded = bpe_sql.encode(_table(spark, folder, "documents"), ranks)
+    return bpe_sql.decode(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.extract(_table(spark, folder, "pages"))
