@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeflow.llm import bpe_sql, page_text, quality_rules, token_counts, token_files, url_rules
+from noticeflow.llm import bpe_sql, near_duplicates, page_text, quality_rules, token_counts, token_files, url_rules
 from noticeflow.sources.store import new_work_dir
 
 PAGE_RULES = (
@@ -67,3 +67,8 @@ def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | No
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return page_text.extract(_table(spark, folder, "pages"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles overlap by 80 % or more."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
