@@ -45,12 +45,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of data[start:end] for each pair of bounds."""
-    up, down = _powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+class RunHashes:
+    """64-bit hashes of any runs of a byte array."""
+
+    def __init__(self, data: np.ndarray):
+        up, self._down = _powers.upto(len(data) + 1)
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of data[start:end] for each pair of bounds."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -69,7 +74,7 @@ def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
         return np.zeros(0, np.uint64)
     ends = np.append(starts[1:] - 1, len(data))
     k = min(words, len(starts))
-    return np.unique(run_hashes(data, starts[:len(starts) - k + 1], ends[k - 1:]))
+    return np.unique(RunHashes(data)(starts[:len(starts) - k + 1], ends[k - 1:]))
 
 
 def set_key(shingles: np.ndarray) -> bytes:
