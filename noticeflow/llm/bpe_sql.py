@@ -23,7 +23,8 @@ from noticeflow.llm.pretokens import SPLIT, PieceCache
 
 WORDS_AT_ONCE = 50_000
 LONG_WORD_BYTES = 1_000
-_KEEP_WORDS = 700_000
+LISTS_AT_ONCE = 200
+_KEEP_WORDS = 400_000
 
 _RANKS = """
 CREATE TABLE ranks AS SELECT id, hex(token) AS token FROM given
@@ -152,6 +153,8 @@ class SqlBpe:
 
     def decode(self, ids: pa.Array) -> list[bytes]:
         """The bytes of each list of ids; a null or empty list has none."""
+        if len(ids) > LISTS_AT_ONCE:
+            return [t for at in range(0, len(ids), LISTS_AT_ONCE) for t in self.decode(ids.slice(at, LISTS_AT_ONCE))]
         self.db.register("docs", pa.table({"doc": pa.array(range(len(ids)), pa.int32()), "ids": ids}).filter(
             pa.compute.greater(pa.compute.list_value_length(ids), 0)))
         texts = iter(self.db.sql(_DECODE).to_arrow_table()["text"].to_pylist())
@@ -161,7 +164,7 @@ class SqlBpe:
 @functools.lru_cache(maxsize=1)
 def _shared(rank_file: bytes) -> tuple[SqlBpe, PieceCache[bytes]]:
     bpe = SqlBpe(rank_file)
-    return bpe, PieceCache(bpe.encode_pieces)
+    return bpe, PieceCache(bpe.encode_pieces, limit=600_000)
 
 
 def _lists(parts: list[bytes]) -> pa.Array:
@@ -169,8 +172,9 @@ def _lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
 
-def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs -> id, ids (array of token ids).
+def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col: str = "text",
+           decoded: bool = False) -> DataFrame:
+    """docs -> id, ids (array of token ids), and with decoded=True also the bytes that the ids decode to.
 
     rank_file is the path of a rank file, read on the driver. One row per row
     of docs, repeated rows included; a null or empty text has an empty list.
@@ -180,10 +184,15 @@ def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col:
     shared = share_file(docs.sparkSession, rank_file)
 
     def start():
-        cache = _shared(shared.value)[1]
-        return lambda texts: [_lists([b"".join(values) for values in cache.values(texts)])]
+        bpe, cache = _shared(shared.value)
 
-    return map_texts(docs, id_col, text_col, "ids array<int>", start)
+        def work(texts: list[str | None]) -> list[pa.Array]:
+            ids = _lists([b"".join(values) for values in cache.values(texts)])
+            return [ids, pa.array(bpe.decode(ids), pa.binary())] if decoded else [ids]
+
+        return work
+
+    return map_texts(docs, id_col, text_col, "ids array<int>" + ", decoded binary" * decoded, start)
 
 
 def decode(encoded: DataFrame, rank_file: str, *, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
@@ -198,10 +207,8 @@ def decode(encoded: DataFrame, rank_file: str, *, ids_col: str = "ids", name: st
     def run(batches):
         bpe = _shared(shared.value)[0]
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                texts = bpe.decode(part.column(ids_col))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, name])
+            texts = bpe.decode(batch.column(ids_col))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, name])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
     return rows.mapInArrow(run, f"{schema}, `{name}` binary")

@@ -23,18 +23,15 @@ T = TypeVar("T")
 
 
 def pieces(text: str) -> list[str]:
-    """The parts of text whose encodings, put together, encode text."""
-    if _NEEDS_WHOLE.search(text):
-        return [text]
-    first, *rest = text.split(" ")
-    out = [" " + part for part in rest]
-    return [first, *out] if first else out
+    """The parts of text whose encodings, put together, encode text. All but the
+    first have had a blank in front, which is left out here."""
+    return [text] if _NEEDS_WHOLE.search(text) else text.split(" ")
 
 
 class PieceCache(Generic[T]):
     """Values of pieces, worked out once per distinct piece of a batch of texts.
 
-    encode(list of pieces) gives their values in order. At most `limit` values
+    encode(list of texts) gives their values in order. At most `limit` values
     are kept between batches, which bounds a task's memory; the distinct pieces
     of one batch are always held together. Long pieces are not kept.
     """
@@ -43,18 +40,23 @@ class PieceCache(Generic[T]):
 
     def __init__(self, encode: Callable[[list[str]], Iterable[T]], limit: int = 1_000_000):
         self._encode, self._limit = encode, limit
-        self._known: dict[str, T] = {}
+        self._known: dict[str, T] = {}  # pieces after a blank, without it
 
     def values(self, texts: Iterable[str | None]) -> Iterable[list[T]]:
         """For each text, the values of its pieces; a null text has none."""
         if len(self._known) > self._limit:
             self._known = {}
         cut = [pieces(t) if t else [] for t in texts]
+        heads = list({parts[0] for parts in cut if parts})
+        head = dict(zip(heads, self._encode(heads), strict=True))
         known = self._known
-        new = list({p for parts in cut for p in parts if p not in known})
-        known.update(zip(new, self._encode(new), strict=True))
-        for parts in cut:
-            yield [known[p] for p in parts]
+        found = [list(map(known.get, parts[1:])) for parts in cut]
+        new = list({p for parts, values in zip(cut, found) for p, v in zip(parts[1:], values) if v is None})
+        known.update(zip(new, self._encode([" " + p for p in new]), strict=True))
+        for parts, values in zip(cut, found):
+            if None in values:
+                values = [known[p] if v is None else v for p, v in zip(parts[1:], values)]
+            yield [head[parts[0]], *values] if parts else []
         for p in new:
             if len(p) > self.KEEP_CHARS:
                 del known[p]

@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from noticeflow.llm import bpe_sql, near_duplicates, page_text, quality_rules, token_counts, token_files, url_rules
+from noticeflow.llm import (
+    bpe_sql, fingerprints, mixing, near_duplicates, page_text, quality_rules, repeated_text, token_counts, token_files, url_rules,
+)
 from noticeflow.sources.store import new_work_dir
 
 PAGE_RULES = (
@@ -58,8 +60,7 @@ def document_token_files(spark: SparkSession, folder: str, tokenizer_dir: str |
 def document_token_ids(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and give checksums of both."""
     ranks = _tokenizer(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
-    encoded = bpe_sql.encode(_table(spark, folder, "documents"), ranks)
-    return bpe_sql.decode(encoded, ranks).select(
+    return bpe_sql.encode(_table(spark, folder, "documents"), ranks, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -72,3 +73,24 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 % or more."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes that occur elsewhere."""
+    found = repeated_text.remove_repeats(_table(spark, folder, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprints.fingerprint_edits(_table(spark, folder, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+        "near_edited", "near_next")
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that domains reach their target weights."""
+    return mixing.mix(_table(spark, folder, "documents"), _table(spark, folder, "labels")).select(
+        "doc_id", "n_tokens", *[F.col("shares")[k].alias(f"{d}_share") for k, d in enumerate(mixing.DOMAINS)], "rate", "copies")
