@@ -53,7 +53,8 @@ def alert_order():
 
 def deadline_order(alerts: DataFrame) -> DataFrame:
     """Alerts ranked soonest first, ties broken by key (null first)."""
-    return ordered_rank(alerts, alert_order(), "alert_rank").select(*ALERT_COLUMNS, "alert_rank")
+    return ordered_rank(alerts, alert_order(), "alert_rank").select(
+        *ALERT_COLUMNS, F.col("alert_rank").cast("int").alias("alert_rank"))
 
 
 def alert_count(alerts: DataFrame) -> DataFrame:

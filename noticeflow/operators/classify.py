@@ -32,7 +32,7 @@ def pending_batch(notices: DataFrame, limit: int | None = 50) -> DataFrame:
     every pending row."""
     pending = pending_rows(notices)
     if not limit:
-        return ordered_rank(pending, pending_order(), "batch_rank")
+        return ordered_rank(pending, pending_order(), "batch_rank").withColumn("batch_rank", F.col("batch_rank").cast("int"))
     return top_ranked(pending, pending_order(), "batch_rank", limit)
 
 

@@ -87,9 +87,11 @@ def field_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         # them; anything else through to_json of a one-field struct, whose
         # wrapper is cut away. Nulls stay SQL null.
         if kind == "double":
-            plain = F.regexp_replace(c.try_cast("decimal(38,10)").cast("string"), r"(\.[0-9]*?)0+$", "$1")
+            exact = c.cast("string")
+            fixed = exact.try_cast("decimal(38,18)")
+            plain = F.regexp_replace(fixed.cast("string"), r"(\.[0-9]*?)0+$", "$1")
             text = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-            return F.coalesce(text, c.cast("string"))
+            return F.when(fixed.cast("double") == c, text).otherwise(exact)  # digits beyond the decimal's stay
         wrapped = F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})
         return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(
             F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1))

@@ -42,7 +42,7 @@ def ordered_rank(df: DataFrame, order: list[Column], name: str, partitions: int
     )
     return (
         sorted_.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1).cast("int"))
+        .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1).cast("long"))
         .drop("_mid", "_pid", "_local", "_off")
     )
 

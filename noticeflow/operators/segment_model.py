@@ -11,6 +11,7 @@ distributed tree aggregate, so training scales with the labelled table.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from noticeflow.schema import KEY, LABEL, TAXONOMY
 
-# Composed Latin letters with diacritics and their base letters, in matching
-# order; decomposed marks are removed separately.
-_ACCENTED = "áàâãäåéèêëíìîïóòôõöúùûüçñý"
-_PLAIN = "aaaaaaeeeeiiiiooooouuuucny"
+# Composed lower-case Latin letters with diacritics and their base letters, in
+# matching order; decomposed marks are removed separately.
+_ACCENTED = "".join(c for c in map(chr, [*range(0xE0, 0x250), *range(0x1E00, 0x1F00)])
+                    if c.islower() and unicodedata.normalize("NFD", c) != c)
+_PLAIN = "".join(unicodedata.normalize("NFD", c)[0] for c in _ACCENTED)
 
 
 def fold_text(c: Column) -> Column:

@@ -13,14 +13,20 @@ from noticeflow.operators import classify as C
 from noticeflow.operators import keysets as K
 from noticeflow.plans import classification as CL
 from noticeflow.plans import ingest as I
+from noticeflow.sources import feed
 
 
 def exact_window_runs(pages: DataFrame, start: str, end: str, modality: int) -> DataFrame:
-    return pages.where(
+    return feed.counted_windows(pages).where(
         (F.col("window_start") == start) & (F.col("window_end") == end) & (F.col("modality_code") == modality)
     ).select("run_id").distinct()
 
 
+def _finished(report: DataFrame) -> DataFrame:
+    """A one-row report, computed now."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 def run_daily(spark: SparkSession, pages: DataFrame, notices: DataFrame, replies: DataFrame, work_dir: str,
               as_of: datetime, modality: int = 1, days: int = 7, limit: int = 50,
               day_zone: str = "UTC") -> DataFrame:
@@ -31,8 +37,9 @@ def run_daily(spark: SparkSession, pages: DataFrame, notices: DataFrame, replies
                         exact_window_runs(pages, start, end, modality))
     table = ingested.table(spark)
 
-    alerts = A.alert_count(A.nested_project(A.deadline_window(table, bounds.alert_from, bounds.alert_to)))
-    comparison = K.comparison_counts(K.key_flags(table, today, yesterday))
+    # Each report is finished before the next step begins; a failing one stops the rest.
+    alerts = _finished(A.alert_count(A.nested_project(A.deadline_window(table, bounds.alert_from, bounds.alert_to))))
+    comparison = _finished(K.comparison_counts(K.key_flags(table, today, yesterday)))
     batch = C.pending_batch(table, limit).select("objeto_compra", C.KEY)
     classified = CL.classify(spark, table, batch, replies, f"{work_dir}/classify")
     counts = classified.counts(spark)

@@ -12,11 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.operators.merge import last_write_wins, upsert
-from noticeflow.schema import INGESTED_COLUMNS
+from noticeflow.schema import INGESTED_COLUMNS, KEY
 from noticeflow.sources import feed
 from noticeflow.sources.records import normalize, quarantine, type_suspect
 from noticeflow.sources.store import SnapshotStore, assert_mergeable, read_notices
@@ -68,47 +68,37 @@ class IngestResult:
         return read_notices(spark, self.snapshot)
 
 
-def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def ingest(spark: SparkSession, pages: DataFrame, stored: DataFrame, work_dir: str,
            runs: DataFrame | None = None, skip_empty: bool = False) -> IngestResult:
     """Load accepted runs (all, or those in `runs`) into the stored table.
 
     Writes under work_dir: batch/ (decoded records), quarantine/ (wrong-typed
     values) and snapshots/ (the merged table). Returns the paths and a one-row
-    count table. Counts are observed during the writes (no extra jobs).
+    count table. Rows are counted on the written tables, from their file
+    footers, so an empty batch or an empty stored table counts as 0.
     """
     batch_path = f"{work_dir}/batch"
     # The record text is kept only for records that may hold a wrong-typed
     # value (the quarantine's input), not as a second copy of the feed.
     decoded = feed_records(pages, runs, with_json=True)
     decoded = decoded.withColumn("record_json", F.when(type_suspect(), F.col("record_json")))
-    records, batch_obs = _counted(decoded, "batch")
-    records.write.parquet(batch_path)
-    processed = batch_obs.get["rows"]
+    decoded.write.parquet(batch_path)
     batch = spark.read.parquet(batch_path)
+    processed = batch.count()
 
     quarantine_path = f"{work_dir}/quarantine"
     quarantine(batch).write.parquet(quarantine_path)
 
     store = SnapshotStore(spark, f"{work_dir}/snapshots")
-    stored_in, stored_obs = _counted(stored, "stored")
     if processed == 0 and skip_empty:
-        out, out_obs = _counted(stored_in, "merged")
-        snapshot = store.commit(out)
-        winners_count = 0
+        snapshot, winners_count = store.commit(stored), 0
     else:
         assert_mergeable(stored)
-        winners, winners_obs = _counted(
-            last_write_wins(batch.select(*RECORD_META[:3], *INGESTED_COLUMNS)), "winners")
-        out, out_obs = _counted(upsert(stored_in, winners), "merged")
-        snapshot = store.commit(out)
-        winners_count = winners_obs.get["rows"]
+        records = batch.select(*RECORD_META[:3], *INGESTED_COLUMNS)
+        snapshot = store.commit(upsert(stored, last_write_wins(records)))
+        winners_count = batch.select(KEY).distinct().count()
     counts = spark.createDataFrame(
-        [(processed, processed, processed, stored_obs.get["rows"], out_obs.get["rows"], processed - winners_count)],
+        [(processed, processed, processed, stored.count(), read_notices(spark, snapshot).count(), processed - winners_count)],
         "raw_records_count bigint, transformed_records_count bigint, processed_records_count bigint, "
         "stored_before bigint, stored_after bigint, collapsed bigint",
     )

@@ -63,7 +63,7 @@ def concat_pages(spark: SparkSession, folder: str) -> DataFrame:
     recs = feed.page_records(tables.pages(spark, folder)).select("run_id", "page", "pos")
     order = [F.col("run_id"), F.col("page"), F.col("pos")]
     ranked = ordered_rank(recs, order, "arrival")
-    return ranked.select(F.col("arrival").cast("long"), "run_id", "page", "pos")
+    return ranked.select("arrival", "run_id", "page", "pos")
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,13 +104,13 @@ WITH pg AS (
 
 PAGED_SCAN = FEED_PRELUDE + """
 SELECT s.run_id, s.page, v.accepted, s.ends, CAST(s.n_records AS INTEGER) AS records
-FROM scoped s JOIN verdict v USING (run_id)
+FROM scoped s JOIN verdict v USING (run_id) WHERE s.in_scope
 """
 
 RUN_HEALTH = FEED_PRELUDE + """
 SELECT s.run_id, any_value(s.modality_code) AS modality_code, any_value(s.window_start) AS window_start,
   any_value(s.window_end) AS window_end, CAST(count(DISTINCT s.page) AS INTEGER) AS pages_landed,
-  CAST(max(CASE WHEN s.page = 1 AND s.http_status = 200 AND s.body_state <> 'bad' THEN 1 + s.remaining END) AS INTEGER) AS pages_expected,
+  CAST(max(CASE WHEN s.page = 1 AND s.http_status = 200 AND s.body_state <> 'bad' THEN 1 + coalesce(s.remaining, 0) END) AS INTEGER) AS pages_expected,
   any_value(v.accepted) AS accepted,
   CASE WHEN any_value(v.accepted) THEN NULL WHEN any_value(v.http_errors) > 0 THEN 'http_error'
        WHEN any_value(v.bad_bodies) > 0 THEN 'bad_body' ELSE 'missing_page' END AS reason,
@@ -195,7 +195,7 @@ def _lww_of(runs_sql: str) -> str:
 
 
 BACKFILL_INGEST = FEED_PRELUDE + _lww_of("""
-  SELECT DISTINCT run_id FROM notice_pages WHERE modality_code = 6
+  SELECT DISTINCT run_id FROM counted WHERE modality_code = 6
     AND strptime(window_start, '%Y%m%d') BETWEEN DATE '2026-01-05' AND DATE '2026-03-31'
     AND strptime(window_end, '%Y%m%d') BETWEEN DATE '2026-01-05' AND DATE '2026-03-31'
 """) + _merged("lww_sub")
@@ -645,7 +645,7 @@ ALL.update({
 # ---- the daily run -----------------------------------------------------------
 
 DAILY_SUMMARY = FEED_PRELUDE + _lww_of("""
-  SELECT DISTINCT run_id FROM notice_pages
+  SELECT DISTINCT run_id FROM counted
   WHERE modality_code = 1 AND window_start = '20260423' AND window_end = '20260424'
 """) + ", merged AS (" + _merged("lww_sub") + f"""),
 batch AS (SELECT * FROM norm WHERE run_id IN (SELECT run_id FROM chosen)),

@@ -21,14 +21,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from noticeflow.schema import ENVELOPE_SCHEMA, PAGE_SCHEMA
+from noticeflow.schema import ENVELOPE_SCHEMA, NESTED_FIELDS, PAGE_SCHEMA, TOP_FIELDS, TYPED_RAW_PATHS
 from noticeflow.sizing import bounded, broadcast_if
 
 PAGE_META_COLUMNS = ["run_id", "page", "window_start", "window_end", "modality_code"]
+# Up to so many chosen runs are named in the scan's own filter.
+PUSHED_RUNS = 1_000
 # Physical identity of a landed page row (Parquet file and row index).
 IDENTITY = ["_src_file", "_src_row"]
 
 
+_TYPED = {r for path, _ in TYPED_RAW_PATHS for r in path.split(".")}
+_TEXT_FIELDS = [r for _, r, k in TOP_FIELDS if k == "text"] + [r for _, _, leaves in NESTED_FIELDS for _, r, k in leaves if k == "text"]
+_TEXT_NUMBER = rf'("(?:{"|".join(sorted({*_TEXT_FIELDS} - _TYPED))})"\s*:\s*)(-?[0-9]+[.eE][0-9.eE+-]*)'
+
+
 def with_identity(pages: DataFrame) -> DataFrame:
     """Pages with their file path and row index when they come straight from
     a file scan; unchanged otherwise. The identity is stable across scans, so
@@ -48,14 +55,19 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _envelope(body: Column) -> Column:
-    return F.from_json(body, ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
+    """Envelope of a page. Bare numbers in text fields are quoted first: the
+    parser would write `10.50` as `10.5`. A quoted field name before a colon is
+    never part of a string, where its quotes are escaped."""
+    return F.from_json(F.regexp_replace(body, _TEXT_NUMBER, '$1"$2"'), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
 
 
 def body_state(body: Column, env: Column) -> Column:
-    """'empty' (null or blank body), 'bad' (not a JSON object) or 'object'."""
+    """'empty' (null or blank body), 'bad' (not a JSON object) or 'object'.
+    An object whose `data` is not an array is still an object."""
+    alone = F.from_json(body, "_bad string", {"columnNameOfCorruptRecord": "_bad"})
     return (
         F.when(body.isNull() | (F.btrim(body) == F.lit("")), F.lit("empty"))
-        .when(env.isNull() | env["_bad"].isNotNull(), F.lit("bad"))
+        .when(env.isNull() | env["_bad"].isNotNull() & alone["_bad"].isNotNull(), F.lit("bad"))
         .otherwise(F.lit("object"))
     )
 
@@ -143,7 +155,7 @@ def run_health(pages: DataFrame) -> DataFrame:
     v = page_verdicts(pages)
     first = F.when(
         (F.col("page") == 1) & (F.col("http_status") == 200) & (F.col("body_state") != "bad"),
-        F.lit(1) + F.col("remaining"),
+        F.lit(1) + F.coalesce(F.col("remaining"), F.lit(0)),
     )
     return v.groupBy("run_id").agg(
         F.first("modality_code").alias("modality_code"),
@@ -159,8 +171,8 @@ def run_health(pages: DataFrame) -> DataFrame:
 
 def paged_scan(pages: DataFrame) -> DataFrame:
     """One row per counted page: its run's verdict, whether it ends the run
-    and its record count."""
-    return page_verdicts(pages).select(
+    and its record count. Pages after the one that ends the run are left out."""
+    return page_verdicts(pages).where("in_scope").select(
         "run_id", "page", "accepted", F.col("ends"), F.col("n_records").alias("records"),
     )
 
@@ -177,7 +189,13 @@ def accepted_pages(pages: DataFrame, runs: DataFrame | None = None,
     if runs is not None:
         # Verdicts are per run, so narrowing first gives the same answer and
         # parses only the chosen runs' bodies.
-        pages = pages.join(bounded(runs.select("run_id").distinct()), "run_id", "left_semi")
+        chosen = runs.select("run_id").distinct().checkpoint(eager=True)
+        few = [r.run_id for r in chosen.limit(PUSHED_RUNS + 1).collect()]
+        if few and len(few) <= PUSHED_RUNS:
+            # As plain predicates they reach the scan, which then skips the bodies of other runs.
+            pages = pages.where(F.col("run_id").between(min(few), max(few)) & F.col("run_id").isin(few))
+        else:
+            pages = pages.join(bounded(chosen), "run_id", "left_semi")
     identified = all(c in pages.columns for c in IDENTITY)
     verdicts = (page_verdicts(pages) if verdicts is None else verdicts).where(
         F.col("accepted") & F.col("in_scope") & (F.col("page") >= 1))
@@ -247,6 +265,12 @@ def page_records(pages: DataFrame, runs: DataFrame | None = None, received_text:
     )
 
 
+def counted_windows(pages: DataFrame) -> DataFrame:
+    """Window and modality of the counted copy of every page, without bodies."""
+    latest = F.max(F.struct("fetched_at", "http_status", "window_start", "window_end", "modality_code"))
+    return pages.groupBy("run_id", "page").agg(latest.alias("w")).select("run_id", "page", "w.*")
+
+
 def window_runs(pages: DataFrame, start: str, end: str, modality: int | None) -> DataFrame:
     """Run ids whose requested window lies inside [start, end] (YYYYMMDD,
     compared as dates) and, when given, that asked for this modality."""
@@ -257,7 +281,7 @@ def window_runs(pages: DataFrame, start: str, end: str, modality: int | None) ->
     cond = ws.between(lo, hi) & we.between(lo, hi)
     if modality is not None:
         cond = cond & (F.col("modality_code") == modality)
-    return pages.where(cond).select("run_id").distinct()
+    return counted_windows(pages).where(cond).select("run_id").distinct()
 
 
 def land_pages(pages: DataFrame, landing_dir: str) -> None:

@@ -39,7 +39,7 @@ def normalize(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Map each raw record (column record_json) to the stored notice schema,
     keeping the `keep` columns (default: run_id, page, pos) in front."""
     keep = ["run_id", "page", "pos"] if keep is None else keep
-    raw = F.from_json(F.col("record_json"), RAW_RECORD_SCHEMA)
+    raw = F.from_json(F.col("record_json"), RAW_RECORD_SCHEMA, {"allowNonNumericNumbers": "false"})
     return records.select(*keep, raw.alias("_raw")).select(*keep, *notice_columns(F.col("_raw")))
 
 

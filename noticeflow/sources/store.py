@@ -38,16 +38,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def read_notices(spark: SparkSession, path: str) -> DataFrame:
-    """Read a notice table with the declared schema (fails on a mismatch)."""
+    """Read a notice table with the declared schema; `check_schema` compares it with the files."""
     df = spark.read.schema(NOTICE_SCHEMA).parquet(path)
     return df.select(*NOTICE_COLUMNS)
 
 
 def check_schema(df: DataFrame) -> DataFrame:
-    """Fail when df does not have the declared notice schema."""
+    """Fail when df, read without a schema, lacks a declared column or has another
+    column or type. The order of columns doesn't matter."""
     want = [(f.name, f.dataType.simpleString()) for f in NOTICE_SCHEMA.fields]
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
-    if got != want:
+    if sorted(got) != sorted(want):
         missing = sorted(set(want) - set(got))
         extra = sorted(set(got) - set(want))
         raise ValueError(f"notice table schema mismatch; missing {missing}, unexpected {extra}")

@@ -18,7 +18,10 @@ def pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def notices(spark: SparkSession, folder: str) -> DataFrame:
-    return check_schema(read_notices(spark, table_path(folder, "notices")))
+    """The stored notices; fails if the files do not have the declared columns."""
+    path = table_path(folder, "notices")
+    check_schema(spark.read.parquet(path))
+    return read_notices(spark, path)
 
 
 def replies(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,8 @@ def stream_label_patch(spark: SparkSession, landing_dir: str, notices: DataFrame
                        max_files_per_trigger: int | None = 25) -> SnapshotStore:
     best = SnapshotStore(spark, f"{state_dir}/best_calls")
     table = SnapshotStore(spark, f"{state_dir}/table")
+    if table.latest_path() is None:
+        table.commit(notices)  # what there is before any reply
     pending = notices.where(F.col(LABEL).isNull() & F.col("objeto_compra").isNotNull()).select(KEY)
 
     def on_batch(calls: DataFrame, batch_id: int) -> None:
