@@ -71,7 +71,7 @@ def written(v: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of sentences that two texts have in common, 0 to 1.
+    """Estimated share of sentences that two texts have in common, 0 to 1; null if a vector is null.
 
     Where d sentences differ, a lane that one of m sentences fills stays equal with a
     chance of exp(-d / m). d is read off the finest level with a quarter of its lanes equal."""
@@ -88,7 +88,7 @@ def likeness(a: Column, b: Column) -> Column:
 
     sentences = a[0] + b[0]
     part = let(F.zip_with(a, b, lambda x, y: x == y), differing)
-    return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - F.greatest(part, F.lit(1.0)) / sentences))
+    return F.when(a.isNull() | b.isNull(), None).when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), 1 - F.greatest(part, F.lit(1.0)) / sentences))
 
 
 def with_next(docs: DataFrame, columns: list[str], *, id_col: str = "id") -> DataFrame:
