@@ -4,7 +4,7 @@ aggregation, so one agency holding a large share of rows stays cheap."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticeflow.functions.text import first_day
@@ -30,6 +30,20 @@ def agency_activity(notices: DataFrame) -> DataFrame:
     )
 
 
+def calendar_day(text: Column) -> Column:
+    """The first ten characters as a date if they are a real one written YYYY-MM-DD, else null."""
+    head = F.substring(text, 1, 10)
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+
+
+def agency_deadline_load(notices: DataFrame) -> DataFrame:
+    """Notices closing and their estimated value per agency and deadline day;
+    notices without a readable deadline day form a group of their own."""
+    return notices.groupBy(
+        F.col("orgao_entidade.cnpj").alias("cnpj"), calendar_day(F.col("data_encerramento_proposta")).alias("day"),
+    ).agg(F.count(F.lit(1)).alias("notices"), F.sum("valor_total_estimado").alias("estimated_total"))
+
+
 def estimate_quantiles(notices: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """n, median and 90th percentile of the estimate per modality, from a
     mergeable quantile sketch (rank error about n / accuracy)."""

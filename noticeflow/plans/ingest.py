@@ -103,3 +103,14 @@ def ingest(spark: SparkSession, pages: DataFrame, stored: DataFrame, work_dir: s
         "stored_before bigint, stored_after bigint, collapsed bigint",
     )
     return IngestResult(snapshot, batch_path, quarantine_path, counts)
+
+
+def land_and_ingest(spark: SparkSession, answers: DataFrame, stored: DataFrame, work_dir: str) -> IngestResult:
+    """Write the answers of the feed to work_dir/landed, then load from there.
+
+    `answers` may be a live source such as `noticefeed`: it is read once, so no
+    page is asked for twice, and the load can be repeated without the feed.
+    """
+    landed = f"{work_dir}/landed"
+    answers.write.parquet(landed)
+    return ingest(spark, feed.read_pages(spark, landed), stored, work_dir)

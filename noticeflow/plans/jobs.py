@@ -22,6 +22,7 @@ from noticeflow.operators import history as H
 from noticeflow.operators import keysets as K
 from noticeflow.operators import merge as M
 from noticeflow.operators import profile as P
+from noticeflow.operators import withdrawals as W
 from noticeflow.operators.ranking import ordered_rank, top_ranked
 from noticeflow.plans import classification as CL
 from noticeflow.plans import ingest as I
@@ -136,6 +137,12 @@ def approx_daily_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return H.daily_distinct(I.feed_records(tables.pages(spark, folder)))
 
 
+def withdrawn_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Notices that later fetches of their day and modality no longer delivered."""
+    pages = tables.pages(spark, folder)
+    return W.withdrawn_notices(pages, I.feed_records(pages))
+
+
 # ---- ingest -----------------------------------------------------------------
 
 def ingest_dry_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,6 +163,12 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, "ingest").counts
 
 
+def land_and_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetch the feed, land each answer once, and load what was landed. Here the
+    page table of the folder answers for the feed."""
+    return I.land_and_ingest(spark, tables.pages(spark, folder), tables.notices(spark, folder), new_work_dir(spark, "live")).table(spark)
+
+
 def backfill_ingest(spark: SparkSession, folder: str, start: str = "20260105", end: str = "20260331",
                     modality: int = 6) -> DataFrame:
     return _ingest(spark, folder, "backfill", lambda p: feed.window_runs(p, start, end, modality)).table(spark)
@@ -242,6 +255,11 @@ def alerts_by_state(spark: SparkSession, folder: str, as_of: datetime = AS_OF, d
     return A.alerts_by_state(_alerts(spark, folder, as_of, days))
 
 
+def agency_deadline_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Notices closing and their value per agency and deadline day."""
+    return P.agency_deadline_load(tables.notices(spark, folder))
+
+
 def day_comparison(spark: SparkSession, folder: str, today: str = TODAY, yesterday: str = YESTERDAY) -> DataFrame:
     return K.comparison_counts(K.key_flags(tables.notices(spark, folder), today, yesterday))
 

@@ -719,3 +719,34 @@ FROM runs GROUP BY modality_code, window_end
 """
 
 ALL["feed_coverage"] = FEED_COVERAGE
+
+# ---- withdrawn notices, deadline load, live load -----------------------------
+
+_REAL_DAY = "CASE WHEN regexp_full_match(left({0}, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(left({0}, 10) AS DATE) END"
+
+AGENCY_DEADLINE_LOAD = f"""
+SELECT orgao_entidade.cnpj AS cnpj, {_REAL_DAY.format("data_encerramento_proposta")} AS day,
+  count(*) AS notices, sum(valor_total_estimado) AS estimated_total
+FROM notices GROUP BY ALL
+"""
+
+WITHDRAWN_NOTICES = FEED_PRELUDE + f"""
+, runs AS (
+  SELECT run_id, modality_code, CAST(fetched_at AS DATE) AS fetched,
+    CAST(strptime(window_start, '%Y%m%d') AS DATE) AS ws, CAST(strptime(window_end, '%Y%m%d') AS DATE) AS we
+  FROM acc_pages WHERE page = 1
+), last AS (
+  SELECT numero_controle_pncp, max(fetched) AS last_delivered FROM norm JOIN runs USING (run_id) GROUP BY 1
+)
+SELECT numero_controle_pncp, {_REAL_DAY.format("data_publicacao_pncp")} AS day, any_value(last_delivered) AS last_delivered,
+  min(fetched) AS missing_since
+FROM lww JOIN last USING (numero_controle_pncp)
+JOIN runs ON runs.modality_code = modalidade_id AND {_REAL_DAY.format("data_publicacao_pncp")} BETWEEN ws AND we AND fetched > last_delivered
+GROUP BY ALL
+"""
+
+ALL.update({
+    "agency_deadline_load": AGENCY_DEADLINE_LOAD,
+    "withdrawn_notices": WITHDRAWN_NOTICES,
+    "land_and_ingest": INGEST_RUN,
+})
