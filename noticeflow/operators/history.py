@@ -74,8 +74,12 @@ def feed_redundancy(normalized: DataFrame, stored: DataFrame) -> DataFrame:
     """Per run: records, and how many were new keys, unchanged repeats or
     revisions of the key's previous state (earlier record or stored row)."""
     flags = _change_flags(normalized)
-    st = stored.select(F.col(KEY).alias("_sk"), F.struct(*INGESTED_COLUMNS).alias("_stored"))
-    flags = flags.join(st, F.col(KEY).eqNullSafe(F.col("_sk")), "left")
+    # Only the first record of a key needs the stored row. The others get a join
+    # key of their own, so the records of a frequent key don't meet in one task.
+    nothing = "\u0000"
+    own = F.concat_ws(nothing, F.lit(""), "run_id", "page", "pos")
+    st = stored.select(F.coalesce(KEY, F.lit(nothing)).alias("_jk"), F.col(KEY).alias("_sk"), F.struct(*INGESTED_COLUMNS).alias("_stored"))
+    flags = flags.withColumn("_jk", F.when(F.col("_first"), F.coalesce(KEY, F.lit(nothing))).otherwise(own)).join(st, "_jk", "left")
     prev = F.when(F.col("_first"), F.col("_stored")).otherwise(F.col("_prev"))
     known = ~F.col("_first") | F.col("_sk").isNotNull() | (F.col(KEY).isNull() & F.col("_stored").isNotNull())
     kind = (

@@ -45,15 +45,15 @@ def classify(spark: SparkSession, notices: DataFrame, pending: DataFrame, replie
 def classify_until_done(spark: SparkSession, notices: DataFrame, pending: DataFrame,
                         replies: DataFrame, work_dir: str) -> tuple[str, list[str]]:
     """Repeat runs until no pending row has an unused call; run r uses each
-    still-pending row's r-th call. Writes the table after every run and
-    returns the saved outcome table and the snapshot paths, in run order."""
+    still-pending row's r-th call. Writes the table after every run that
+    settles a row and returns the saved outcome table and the snapshot paths, in run order."""
     path = f"{work_dir}/outcomes"
     settle_outcomes(pending, replies).write.parquet(path)
     outcomes = spark.read.parquet(path)
-    last_run = outcomes.agg(F.max("calls_used")).first()[0] or 0
+    settling = sorted(r[0] for r in outcomes.where("settled").select("calls_used").distinct().collect())
     store = SnapshotStore(spark, f"{work_dir}/snapshots")
     snapshots = []
-    for r in range(1, last_run + 1):
+    for r in settling:
         settled = outcomes.where(F.col("settled") & (F.col("calls_used") <= r)).select(KEY, LABEL)
         snapshots.append(store.commit(label_patch(notices, settled)))
     return path, snapshots

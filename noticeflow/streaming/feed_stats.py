@@ -2,9 +2,9 @@
 publication day and each notice's first delivery.
 
 Both write running figures per micro-batch under the batch id (rewritten on
-replay), holding only (day, key) or (key, run) pairs. The final figures are
-one grouped pass over every run's current records (see RunAssembler), so a
-run whose pages were landed again counts as last judged. Only records of
+replay), holding only a run's distinct (day, key) pairs or its keys. The result
+folds these figures, as every run was last judged (see RunAssembler), so the
+records themselves are not read again. Only records of
 accepted runs count.
 """
 
@@ -45,13 +45,11 @@ def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_
 
     def emit(records: DataFrame, batch_id: int) -> None:
         (records.where(F.col(KEY).isNotNull() & F.col("data_publicacao_pncp").isNotNull())
-         .select(first_day(F.col("data_publicacao_pncp")).alias("day"), KEY).distinct()
+         .select("run_id", first_day(F.col("data_publicacao_pncp")).alias("day"), KEY).distinct()
          .write.mode("overwrite").parquet(f"{pairs_dir}/batch_id={batch_id}"))
 
-    records = _run(spark, landing_dir, state_dir, emit, max_files_per_trigger).current_records()
-    return (records.where(F.col(KEY).isNotNull() & F.col("data_publicacao_pncp").isNotNull())
-            .groupBy(first_day(F.col("data_publicacao_pncp")).alias("day"))
-            .agg(F.count_distinct(KEY).cast("long").alias("notices")))
+    pairs = _run(spark, landing_dir, state_dir, emit, max_files_per_trigger).current_records(path=pairs_dir)
+    return (pairs.groupBy("day").agg(F.count_distinct(KEY).cast("long").alias("notices")))
 
 
 def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
@@ -63,8 +61,7 @@ def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_
         (records.where(F.col(KEY).isNotNull()).groupBy(KEY, "run_id").agg(F.min("fetched_at").alias("at"))
          .write.mode("overwrite").parquet(f"{seen_dir}/batch_id={batch_id}"))
 
-    records = _run(spark, landing_dir, state_dir, emit, max_files_per_trigger).current_records()
-    per_run = records.where(F.col(KEY).isNotNull()).groupBy(KEY, "run_id").agg(F.min("fetched_at").alias("at"))
+    per_run = _run(spark, landing_dir, state_dir, emit, max_files_per_trigger).current_records(path=seen_dir)
     return per_run.groupBy(KEY).agg(
         F.min("run_id").alias("first_run_id"),
         F.min_by("at", "run_id").alias("first_fetched_at"),

@@ -18,9 +18,10 @@ def test_prompts_hold_labels_in_order_and_full_description(spark, odd):
     pending = {r.numero_controle_pncp: r.objeto_compra for r in jobs.pending_rows(spark, odd).collect()}
     assert set(prompts) == set(pending)
     for key, prompt in prompts.items():
-        assert label_lines() in prompt
-        assert all(prompt.count(f"- {label}\n") + prompt.count(f"- {label}") >= 1 for label in TAXONOMY)
-        assert pending[key] in prompt
+        assert prompt.endswith(pending[key])
+        head = prompt.removesuffix(pending[key])
+        assert label_lines() in head
+        assert [line[2:] for line in head.split("\n") if line.startswith("- ")] == list(TAXONOMY)
 
 
 def test_classifier_withheld_accuracy(spark, data_root):
