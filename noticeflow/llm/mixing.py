@@ -24,7 +24,10 @@ from noticeflow.sources.store import new_work_dir
 
 DOMAINS = ("clean", "poor", "toxic")
 TARGETS = {"clean": 0.97, "poor": 0.03, "toxic": 0.0}
-MAX_LABELLED = 20_000
+MAX_LABELLED = 10_000
+# Every document has a small share in every domain, by the classifier's doubt. Steps that
+# gain less than this part of the error only chase those shares, at the cost of good documents.
+LEAST_GAIN = 0.2
 _TOKEN = r"\p{L}+|[^\p{L}\s]+"
 
 
@@ -47,9 +50,8 @@ class Mixture:
             first = F.array(*[F.lit(float(k == 0)) for k in range(len(DOMAINS))])
             return docs.withColumns({"n_tokens": F.size(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).cast("long"),
                                      "shares": first})
-        judged = self.classifier.transform(docs.withColumn("_text", text))
-        return judged.select(*[judged[c] for c in docs.columns], F.size("_words").cast("long").alias("n_tokens"),
-                             vector_to_array("_shares").alias("shares"))
+        judged = self.classifier.transform(docs.select(F.struct("*").alias("_row"), text.alias("_text")))
+        return judged.select("_row.*", F.size("_words").cast("long").alias("n_tokens"), vector_to_array("_shares").alias("shares"))
 
     def rate(self, shares: Column) -> Column:
         """How many times a document with these shares is to be used on average."""
@@ -81,59 +83,58 @@ def learn(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLE
         # Words that few documents use say nothing about a domain.
         CountVectorizer(inputCol="_words", outputCol="_features", minDF=0.02, vocabSize=4096, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_domain", probabilityCol="_shares", rawPredictionCol="_raw",
-                           predictionCol="_guess", regParam=1e-2, maxIter=40, family="multinomial"),
+                           predictionCol="_guess", regParam=1e-2, maxIter=25, family="multinomial"),
     ]).fit(rows.union(every))
 
 
-def fit_mixture(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, *, max_labelled: int = MAX_LABELLED,
-                tolerance: float = 1e-2, max_steps: int = 40, id_col: str = "doc_id", text_col: str = "text") -> Mixture:
-    """Fit rates for docs so that domains have `targets` as their weights.
-
-    The total is chosen so that the first domain keeps as many tokens as it has.
-    Labels are rows of id, quality and toxic (0 or 1); labels without a
-    document, with a null, or after the first for an id are not used. An empty
-    table of documents, or labels of one domain only, give every document a rate of 1.
-    Fitting ends once every domain is within `tolerance` of its target, as a part of
-    all tokens, or after max_steps steps.
-    """
+def _fit(mixture: Mixture, known: DataFrame, targets: Mapping[str, float], tolerance: float, max_steps: int) -> None:
+    """Add steps to mixture until the domains of `known` (n_tokens, shares) are near their targets."""
     if set(targets) != set(DOMAINS) or min(targets.values()) < 0 or targets[DOMAINS[0]] <= 0:
         raise ValueError(f"targets must name {', '.join(DOMAINS)} with weights of 0 or more, the first above 0")
-    spark = docs.sparkSession
-    mixture = Mixture(learn(docs, labels, max_labelled=max_labelled, id_col=id_col, text_col=text_col), [])
-    if mixture.classifier is None:
-        return mixture
-    path = new_work_dir(spark, "domain-shares")
-    mixture.shares(docs.select(text_col), text_col).select("n_tokens", "shares").write.parquet(path)
-    known = spark.read.parquet(path)
 
     def totals() -> list[float]:
         weight = F.col("n_tokens") * mixture.rate(F.col("shares"))
         found = known.select(*[(weight * F.col("shares")[k]).alias(f"t{k}") for k in range(len(DOMAINS))]).groupBy().sum().first()
         return [x or 0.0 for x in found]
 
+    if mixture.classifier is None:
+        return
     now = start = totals()
     corpus = sum(start)
-    if not corpus:
-        return mixture
-    weights = [targets[d] / targets[DOMAINS[0]] for d in DOMAINS]
-    wanted = [start[0] * w for w in weights]
+    wanted = [start[0] * targets[d] / targets[DOMAINS[0]] for d in DOMAINS]
+    left = float("inf")
     for _ in range(max_steps):
         errors = [a - b for a, b in zip(now, wanted)]
-        if max(map(abs, errors)) <= tolerance * corpus:
+        worst = max(map(abs, errors))
+        if worst <= tolerance * corpus or worst > (1 - LEAST_GAIN) * left:
             break
+        left = worst
         # Dividing by a domain's own tokens makes a full step safe: shares of a document sum to 1.
         mixture.steps.append([e / t if t else 0.0 for e, t in zip(errors, start)])
         now = totals()
-    return mixture
 
 
-def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, **options) -> DataFrame:
+def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, *, max_labelled: int = MAX_LABELLED,
+        tolerance: float = 2e-2, max_steps: int = 40, keep: list[str] | None = None, id_col: str = "doc_id",
+        text_col: str = "text") -> DataFrame:
     """docs with `n_tokens`, `shares`, `rate` and `copies` (the rate rounded to a whole number).
 
-    One row per row of docs. Columns of docs with these names are replaced. See fit_mixture for the
-    options and for empty tables; a null text has no tokens.
+    The total is chosen so that the first domain keeps as many tokens as it has.
+    Labels are rows of id, quality and toxic (0 or 1); labels without a
+    document, with a null, or after the first for an id are not used. An empty
+    table of documents, or labels of one domain only, give every document a rate of 1.
+    Fitting ends once every domain is within `tolerance` of its target, as a part of
+    all tokens, once a step mends less than LEAST_GAIN of the largest error, or after max_steps steps.
+
+    One row per row of docs, with the columns in `keep` or all; those with the
+    names above are replaced. A null text has no tokens. The judged documents are
+    written to the shared work folder, so each text is judged once.
     """
-    docs = docs.drop("n_tokens", "shares", "rate", "copies")
-    mixture = fit_mixture(docs, labels, targets, **options)
-    found = mixture.shares(docs, options.get("text_col", "text")).withColumn("rate", mixture.rate(F.col("shares")))
-    return found.withColumn("copies", F.round("rate").cast("int"))
+    spark = docs.sparkSession
+    mixture = Mixture(learn(docs, labels, max_labelled=max_labelled, id_col=id_col, text_col=text_col), [])
+    path = new_work_dir(spark, "domain-shares")
+    judged = mixture.shares(docs.drop("n_tokens", "shares", "rate", "copies"), text_col)
+    (judged if keep is None else judged.select(*keep, "n_tokens", "shares")).write.parquet(path)
+    known = spark.read.parquet(path)
+    _fit(mixture, known, targets, tolerance, max_steps)
+    return known.withColumn("rate", mixture.rate(F.col("shares"))).withColumn("copies", F.round("rate").cast("int"))

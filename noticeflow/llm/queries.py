@@ -92,5 +92,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that domains reach their target weights."""
-    return mixing.mix(_table(spark, folder, "documents"), _table(spark, folder, "labels")).select(
+    return mixing.mix(_table(spark, folder, "documents"), _table(spark, folder, "labels"), keep=["doc_id"]).select(
         "doc_id", "n_tokens", *[F.col("shares")[k].alias(f"{d}_share") for k, d in enumerate(mixing.DOMAINS)], "rate", "copies")
