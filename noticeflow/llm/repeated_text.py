@@ -34,7 +34,7 @@ from noticeflow.llm.suffix_array import suffix_array
 from noticeflow.sources.store import new_work_dir
 
 WINDOW = 400
-MARKS_BROADCAST_BYTES = 64 << 20
+MARKS_BROADCAST_BYTES, MARK_BYTES = 32 << 20, 48
 GATHERED_STRINGS = 20_000
 _GRAM = 16
 _PLACE_BITS = 28
@@ -75,11 +75,11 @@ class Cells:
         return shared, whole + (self.anchor - self.first).astype(np.uint64)
 
     def index(self, anchors: np.ndarray) -> np.ndarray:
-        """Which cells have the given anchors; anchors of another text are left out."""
+        """Which cells have the given anchors; -1 for an anchor of another text."""
         if not len(self.anchor):
-            return np.zeros(0, np.int64)
+            return np.full(len(anchors), -1)
         i = np.minimum(np.searchsorted(self.anchor, anchors), len(self.anchor) - 1)
-        return i[self.anchor[i] == anchors]
+        return np.where(self.anchor[i] == anchors, i, -1)
 
     def pieces(self, cells: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes, bytes]]:
         """Pieces of the given cells: anchor, number, two hashes of the shared bytes, the bytes left and right of them.
@@ -96,19 +96,23 @@ class Cells:
                 yield (a, q, int(shared[c]), int(self.hashes(np.array([start]), np.array([end]))[0]),
                        self.data[max(first, start - span):start].tobytes(), self.data[end:end + span - nearest].tobytes())
 
-    def covered(self, marks: list[dict]) -> np.ndarray:
-        """Which bytes lie in a repeated window. marks: anchor a, piece q or _ALL, mask of windows or _ALL."""
+    def covered(self, a: np.ndarray, q: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """Which bytes lie in a repeated window. Each mark has an anchor a, a piece q or _ALL,
+        and the mask of its repeated windows or _ALL."""
+        cell = self.index(a)
+        a, q, mask, cell = (x[cell >= 0] for x in (a, q, mask, cell))
+        whole = q == _ALL
+        first, last = [self.first[cell[whole]]], [self.last[cell[whole]]]
+        if not whole.all():
+            a, q, mask, cell = (x[~whole] for x in (a, q, mask, cell))
+            row, t = np.nonzero(mask[:, None] >> np.arange(self.step) & 1)
+            start = a[row] - q[row] * self.step - t
+            start = start[(start >= self.first[cell[row]]) & (start <= self.last[cell[row]])]
+            first.append(start)
+            last.append(start)
         edges = np.zeros(len(self.data) + 1, np.int64)
-        for m in marks:
-            for c in self.index(np.array([m["a"]])).tolist():
-                if m["q"] == _ALL:
-                    starts = np.arange(self.first[c], self.last[c] + 1)
-                else:
-                    starts = m["a"] - m["q"] * self.step - np.array(
-                        [t for t in range(self.step) if m["mask"] >> t & 1], np.int64)
-                    starts = starts[(starts >= self.first[c]) & (starts <= self.last[c])]
-                edges[starts] += 1
-                edges[starts + self.length] -= 1
+        np.add.at(edges, np.concatenate(first), 1)
+        np.add.at(edges, np.concatenate(last) + self.length, -1)
         return np.cumsum(edges[:-1]) > 0
 
 
@@ -147,7 +151,7 @@ def repeated_windows(groups: list[list[tuple[bytes, bytes]]], step: int) -> list
 def _with_marks(docs: DataFrame, marks: DataFrame, how: str) -> DataFrame:
     """docs with the marks of their text, sent to every task while they are few bytes."""
     size = marks.agg(F.sum(F.size("marks") + 2)).first()[0] or 0
-    return docs.join(F.broadcast(marks) if size * 24 <= MARKS_BROADCAST_BYTES else marks, "text_key", how)
+    return docs.join(F.broadcast(marks) if size * MARK_BYTES <= MARKS_BROADCAST_BYTES else marks, "text_key", how)
 
 
 def _by_text(marks: DataFrame) -> DataFrame:
@@ -202,10 +206,11 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, id_col: str = "doc_
 
     long_texts = rows.where(F.octet_length("text") >= length).select("text_key", "text")
     cells = stored(long_texts.mapInArrow(scan, "shared long, whole long, text_key long, a long"), "cells")
-    alike = stored(cells.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("copies")), "alike")
+    # Of equal cells, those of one text stand for all when their edges are compared.
+    alike = stored(cells.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("chosen")), "alike")
     shared = alike.groupBy("shared").agg(F.sum("copies").alias("cells"), F.count(F.lit(1)).alias("kinds")).where("cells > 1")
-    known = stored(cells.join(alike.join(shared, "shared").select("shared", "whole", "copies", "kinds"), ["shared", "whole"])
-                   .select("text_key", "a", (F.col("copies") > 1).alias("repeats"), (F.col("kinds") > 1).alias("open"))
+    known = stored(cells.join(alike.join(shared, "shared").select("shared", "whole", "copies", "chosen", "kinds"), ["shared", "whole"])
+                   .select("text_key", "a", (F.col("copies") > 1).alias("repeats"), ((F.col("kinds") > 1) & (F.col("text_key") == F.col("chosen"))).alias("open"))
                    .distinct(), "known")
 
     def mark(df: DataFrame) -> DataFrame:
@@ -215,10 +220,10 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, id_col: str = "doc_
         for batch in batches:
             for part in slices(batch):
                 out = []
-                for key, text, marks in zip(*(part.column(c).to_pylist() for c in ("text_key", "text", "marks"))):
+                for key, text, marks in zip(part.column("text_key").to_pylist(), part.column("text").to_pylist(), part.column("marks")):
                     found = Cells(_bytes_of(text), length)
-                    chosen = found.index(np.array(sorted(m["a"] for m in marks)))
-                    out += [(key, *piece) for piece in found.pieces(chosen)]
+                    chosen = found.index(marks.values.field("a").to_numpy())
+                    out += [(key, *piece) for piece in found.pieces(chosen[chosen >= 0])]
                 if out:
                     key, a, q, one, two, left, right = zip(*out)
                     yield pa.RecordBatch.from_arrays(
@@ -271,10 +276,11 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, id_col: str = "doc_
         for batch in batches:
             for part in slices(batch):
                 kept, removed = [], []
-                for text, found in zip(part.column("text").to_pylist(), part.column("marks").to_pylist()):
+                for text, found in zip(part.column("text").to_pylist(), part.column("marks")):
                     data, spans = _bytes_of(text), []
-                    if found:
-                        gone = Cells(data, length).covered(found)
+                    if found.is_valid:
+                        marked = found.values
+                        gone = Cells(data, length).covered(*(marked.field(c).to_numpy() for c in ("a", "q", "mask")))
                         ends = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
                         spans, data = [{"start": a, "end": b} for a, b in ends.tolist()], data[~gone]
                     kept.append(data.tobytes())
