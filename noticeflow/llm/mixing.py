@@ -3,9 +3,9 @@
 Documents belong to domains softly: a classifier that learns from a labelled
 table gives each document a share in every domain. Projected-gradient least
 squares then finds a rate for each document, zero or more, so that the expected
-tokens of each domain come to its target. A step only needs one total per domain
-from the whole corpus, and the rate of a document follows from its shares and
-those totals; so no table of rates is kept between steps.
+tokens of each domain come to its target. The rate of a document follows from its
+shares and the steps taken; so no table of rates is kept, and documents with nearly
+the same shares are fitted as one: the whole corpus comes down to a small table of tokens.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, RegexTokenizer
@@ -20,14 +21,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noticeflow.llm.quality_rules import let
 from noticeflow.sources.store import new_work_dir
 
 DOMAINS = ("clean", "poor", "toxic")
 TARGETS = {"clean": 0.97, "poor": 0.03, "toxic": 0.0}
 MAX_LABELLED = 10_000
-# Every document has a small share in every domain, by the classifier's doubt. Steps that
-# gain less than this part of the error only chase those shares, at the cost of good documents.
-LEAST_GAIN = 0.2
+# The classifier's doubt gives every document a small share in every domain. Shares are raised to
+# this power, so that targets are met by documents of a domain and not by those small shares of all others.
+SHARPNESS = 4
+# For fitting, shares count as nearly the same within one part of so many.
+SHARE_PARTS = 200
 _TOKEN = r"\p{L}+|[^\p{L}\s]+"
 
 
@@ -51,7 +55,9 @@ class Mixture:
             return docs.withColumns({"n_tokens": F.size(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).cast("long"),
                                      "shares": first})
         judged = self.classifier.transform(docs.select(F.struct("*").alias("_row"), text.alias("_text")))
-        return judged.select("_row.*", F.size("_words").cast("long").alias("n_tokens"), vector_to_array("_shares").alias("shares"))
+        sharp = let(F.transform(vector_to_array("_shares"), lambda x: F.pow(x, F.lit(SHARPNESS))),
+                    lambda xs: F.transform(xs, lambda x: x / sum((xs[k] for k in range(1, len(DOMAINS))), xs[0])))
+        return judged.select("_row.*", F.size("_words").cast("long").alias("n_tokens"), sharp.alias("shares"))
 
     def rate(self, shares: Column) -> Column:
         """How many times a document with these shares is to be used on average."""
@@ -83,7 +89,7 @@ def learn(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLE
         # Words that few documents use say nothing about a domain.
         CountVectorizer(inputCol="_words", outputCol="_features", minDF=0.02, vocabSize=4096, binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_domain", probabilityCol="_shares", rawPredictionCol="_raw",
-                           predictionCol="_guess", regParam=1e-2, maxIter=25, family="multinomial"),
+                           predictionCol="_guess", regParam=1e-3, maxIter=40, family="multinomial"),
     ]).fit(rows.union(every))
 
 
@@ -92,30 +98,26 @@ def _fit(mixture: Mixture, known: DataFrame, targets: Mapping[str, float], toler
     if set(targets) != set(DOMAINS) or min(targets.values()) < 0 or targets[DOMAINS[0]] <= 0:
         raise ValueError(f"targets must name {', '.join(DOMAINS)} with weights of 0 or more, the first above 0")
 
-    def totals() -> list[float]:
-        weight = F.col("n_tokens") * mixture.rate(F.col("shares"))
-        found = known.select(*[(weight * F.col("shares")[k]).alias(f"t{k}") for k in range(len(DOMAINS))]).groupBy().sum().first()
-        return [x or 0.0 for x in found]
-
     if mixture.classifier is None:
         return
-    now = start = totals()
-    corpus = sum(start)
-    wanted = [start[0] * targets[d] / targets[DOMAINS[0]] for d in DOMAINS]
-    left = float("inf")
+    near = [F.floor(F.col("shares")[k] * SHARE_PARTS).alias(f"part{k}") for k in range(1, len(DOMAINS))]
+    own = [F.sum(F.col("n_tokens") * F.col("shares")[k]).alias(d) for k, d in enumerate(DOMAINS)]
+    rows = known.where("n_tokens > 0").groupBy(*near).agg(*own).select(*DOMAINS).collect()
+    tokens = np.array(rows, float).reshape(-1, len(DOMAINS))
+    shares, rates, start = tokens / tokens.sum(axis=1, keepdims=True), np.ones(len(tokens)), tokens.sum(axis=0)
+    wanted = start[0] * np.array([targets[d] / targets[DOMAINS[0]] for d in DOMAINS])
     for _ in range(max_steps):
-        errors = [a - b for a, b in zip(now, wanted)]
-        worst = max(map(abs, errors))
-        if worst <= tolerance * corpus or worst > (1 - LEAST_GAIN) * left:
+        errors = rates @ tokens - wanted
+        if (abs(errors) <= tolerance * start)[start > 0].all():
             break
-        left = worst
         # Dividing by a domain's own tokens makes a full step safe: shares of a document sum to 1.
-        mixture.steps.append([e / t if t else 0.0 for e, t in zip(errors, start)])
-        now = totals()
+        step = np.divide(errors, start, out=np.zeros(len(DOMAINS)), where=start > 0)
+        mixture.steps.append(step.tolist())
+        rates = np.maximum(0.0, rates - shares @ step)
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, *, max_labelled: int = MAX_LABELLED,
-        tolerance: float = 2e-2, max_steps: int = 40, keep: list[str] | None = None, id_col: str = "doc_id",
+        tolerance: float = 1e-2, max_steps: int = 200, keep: list[str] | None = None, id_col: str = "doc_id",
         text_col: str = "text") -> DataFrame:
     """docs with `n_tokens`, `shares`, `rate` and `copies` (the rate rounded to a whole number).
 
@@ -124,7 +126,7 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGE
     document, with a null, or after the first for an id are not used. An empty
     table of documents, or labels of one domain only, give every document a rate of 1.
     Fitting ends once every domain is within `tolerance` of its target, as a part of
-    all tokens, once a step mends less than LEAST_GAIN of the largest error, or after max_steps steps.
+    the tokens that the domain has in docs, or after max_steps steps.
 
     One row per row of docs, with the columns in `keep` or all; those with the
     names above are replaced. A null text has no tokens. The judged documents are

@@ -128,6 +128,17 @@ def test_mixture_meets_targets_and_leaves_clean_documents(spark, data_root):
     assert kept[1, 0] > 0.9 and kept[1, 1] < 0.5
 
 
+@pytest.mark.parametrize("toxic, length", [(40, 5)])
+def test_rare_toxic_documents_go(spark, toxic, length):
+    """Made-up texts; toxic ones have an odd word, and under 2 % of all tokens."""
+    r = random.Random(toxic)
+    text = lambda n: " ".join(r.choice(["the", "of", "tree", "river", "house", "road"]) for _ in range(n))
+    docs = spark.createDataFrame([(i, text(length) + " nastyword" if i < toxic else text(60)) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i < toxic)) for i in range(400)], "doc_id long, quality int, toxic int")
+    copies = {x.doc_id: x.copies for x in mixing.mix(docs, labels, {"clean": 1, "poor": 0, "toxic": 0}).collect()}
+    assert copies == {i: int(i >= toxic) for i in range(400)}
+
+
 def test_mixture_without_labels_or_documents(spark, docs, empty):
     labels = spark.createDataFrame([(1, 1, None), (77, 1, 0)], "doc_id long, quality int, toxic int")
     assert {(r.rate, r.copies) for r in mixing.mix(docs, labels).collect()} == {(1.0, 1)}
