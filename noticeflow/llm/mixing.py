@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,9 @@ MAX_LABELLED = 10_000
 # The classifier's doubt gives every document a small share in every domain. Shares are raised to
 # this power, so that targets are met by documents of a domain and not by those small shares of all others.
 SHARPNESS = 4
+# Words for the classifier: so many for each domain at most, each used by so many documents and with
+# so much evidence (a log likelihood ratio) that the domain uses it more or less often than others do.
+DOMAIN_WORDS, LEAST_DOCUMENTS, LEAST_EVIDENCE = 1_000, 3, 6.0
 # For fitting, shares count as nearly the same within one part of so many.
 SHARE_PARTS = 200
 _TOKEN = r"\p{L}+|[^\p{L}\s]+"
@@ -69,6 +72,29 @@ class Mixture:
         return F.aggregate(steps, rate, lambda r, s: F.greatest(F.lit(0.0), r - move(s)))
 
 
+def telling_words(rows: DataFrame) -> list[str]:
+    """The words that tell domains apart, from rows of `_domain` and `_words`.
+
+    Each domain has its own list, so a rare domain keeps its words however few documents use them."""
+    sizes = {int(r["_domain"]): r["count"] for r in rows.groupBy("_domain").count().collect()}
+    path = new_work_dir(rows.sparkSession, "domain-words")
+    (rows.select("_domain", F.explode(F.array_distinct("_words")).alias("word")).groupBy("word")
+     .agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col("_domain") == k).alias(f"n{k}") for k in sizes])
+     .where(F.col("n") >= LEAST_DOCUMENTS).write.parquet(path))
+    counts = rows.sparkSession.read.parquet(path)
+
+    def evidence(k: int) -> Column:
+        share = sizes[k] / sum(sizes.values())
+        part = lambda n, p: F.when(n > 0, n * F.log(n / (F.col("n") * p))).otherwise(0.0)
+        return part(F.col(f"n{k}"), share) + part(F.col("n") - F.col(f"n{k}"), 1 - share)
+
+    found = set()
+    for k in sizes:
+        best = counts.select("word", evidence(k).alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE)
+        found |= {r.word for r in best.orderBy(F.desc("evidence"), "word").limit(DOMAIN_WORDS).collect()}
+    return sorted(found)
+
+
 def learn(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLED, id_col: str = "doc_id",
           text_col: str = "text") -> PipelineModel | None:
     """A classifier of domains from at most max_labelled labelled documents, picked by a
@@ -82,12 +108,12 @@ def learn(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLE
     rows = docs.sparkSession.read.parquet(path)
     if rows.select("_domain").distinct().count() < 2:
         return None
-    # One row per domain keeps all domains known to the model, and a word keeps its vocabulary from being empty.
+    # One row per domain keeps all domains known to the model, even where all labelled texts are of two.
     every = docs.sparkSession.range(len(DOMAINS)).select(F.lit("a").alias("_text"), F.col("id").cast("double").alias("_domain"))
+    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=_TOKEN, gaps=False)
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=_TOKEN, gaps=False),
-        # Words that few documents use say nothing about a domain.
-        CountVectorizer(inputCol="_words", outputCol="_features", minDF=0.02, vocabSize=4096, binary=True),
+        tokenizer,
+        CountVectorizerModel.from_vocabulary(telling_words(tokenizer.transform(rows)) or ["a"], "_words", "_features", binary=True),
         LogisticRegression(featuresCol="_features", labelCol="_domain", probabilityCol="_shares", rawPredictionCol="_raw",
                            predictionCol="_guess", regParam=1e-3, maxIter=40, family="multinomial"),
     ]).fit(rows.union(every))

@@ -128,7 +128,7 @@ def test_mixture_meets_targets_and_leaves_clean_documents(spark, data_root):
     assert kept[1, 0] > 0.9 and kept[1, 1] < 0.5
 
 
-@pytest.mark.parametrize("toxic, length", [(40, 5)])
+@pytest.mark.parametrize("toxic, length", [(40, 5), (4, 60)])
 def test_rare_toxic_documents_go(spark, toxic, length):
     """Made-up texts; toxic ones have an odd word, and under 2 % of all tokens."""
     r = random.Random(toxic)
