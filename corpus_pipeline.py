@@ -16,6 +16,9 @@ from noticeflow.llm import bpe_sql, mixing, near_duplicates, quality_rules, repe
 from noticeflow.sources.store import new_work_dir
 
 
+# A passage of so many words is long; it has at least so many bytes, with words of one letter.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 2 * PASSAGE_WORDS - 1
 CLEAN_ONLY = {"clean": 1.0, "poor": 0.0, "toxic": 0.0}
 
 
@@ -39,7 +42,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     A cut that would split a character leaves its bytes out as well.
     """
     row = docs.withColumn("document", F.struct(*docs.columns)).select("document", "text")
-    found = repeated_text.remove_repeats(row, id_col="document")
+    found = repeated_text.remove_repeats(row, length=PASSAGE_BYTES, least_words=PASSAGE_WORDS, id_col="document")
     text = F.when(F.size("removed") == 0, F.col("document.text")).otherwise(F.try_validate_utf8(F.col("kept").cast("string")))
     clean = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     new = {"text": F.when(F.col("document.text").isNotNull(), clean)}

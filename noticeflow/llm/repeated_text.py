@@ -170,11 +170,12 @@ def _window_masks(strings: DataFrame, step: int) -> DataFrame:
         F.expr("bit_or(shiftleft(1L, t))").alias("mask"))
 
 
-def remove_repeats(docs: DataFrame, *, length: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, *, length: int = WINDOW, least_words: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """docs -> id, kept (the bytes that stay), removed (array of start and end of each removed run).
 
     Texts count as UTF-8 bytes. A byte goes if a string of `length` bytes over it
-    also starts elsewhere, in the same text or another; all occurrences go.
+    also starts elsewhere, in the same text or another; all occurrences go. Runs of such
+    bytes stay if they have fewer than least_words words and are shorter than WINDOW.
     Strings are judged on the texts as given, and never run across two texts.
     One row per row of docs; repeated rows repeat each other. A null or empty
     text keeps nothing and loses nothing. Other columns are left out.
@@ -282,6 +283,11 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, id_col: str = "doc_
                         marked = found.values
                         gone = Cells(data, length).covered(*(marked.field(c).to_numpy() for c in ("a", "q", "mask")))
                         ends = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
+                        if least_words:
+                            short = [b - a < WINDOW and len(data[a:b].tobytes().split()) < least_words for a, b in ends]
+                            for a, b in ends[short]:
+                                gone[a:b] = False
+                            ends = ends[~np.array(short, bool)]
                         spans, data = [{"start": a, "end": b} for a, b in ends.tolist()], data[~gone]
                     kept.append(data.tobytes())
                     removed.append(spans)
