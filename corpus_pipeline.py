@@ -30,14 +30,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave one document of each group of near duplicates: the one with the smallest id."""
-    found = near_duplicates.near_duplicates(docs)
-    others = found.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Leave one row of each group of near duplicates: the one with the smallest id, or with none if no row has an id.
+
+    Repeated rows, and rows without an id, are members like all others.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_key"))
+    rows = docs.withColumn("_member", key)
+    found = near_duplicates.near_duplicates(rows, id_col="_member")
+    others = found.where(F.col("component_id") != F.col("_member")).select("_member").distinct()
+    return rows.join(others, "_member", "left_anti").dropDuplicates(["_member"]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur in several places out of the texts.
+    """Cut passages of over 50 words, or of 400 bytes or more, that occur in several places out of the texts.
 
     A cut that would split a character leaves its bytes out as well.
     """
