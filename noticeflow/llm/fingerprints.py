@@ -22,7 +22,9 @@ from noticeflow.llm.quality_rules import let
 from noticeflow.operators.ranking import ordered_rank
 from noticeflow.sizing import bounded
 
-COUNT, DENSE, LEVELS, LANES = 1, 4, 6, 16
+# So many levels show the differing sentences of the longest strings there can be.
+COUNT, DENSE, LEVELS, LANES = 1, 4, 24, 16
+_LEVEL_BITS, _LANE_BITS = LEVELS - 1, 4
 _LOW = (1 << 32) - 1
 _BUCKET_IDS = 1024
 _SENTENCE_END = r"(?<=[.!?])\x20|\n"
@@ -39,17 +41,18 @@ def vector(text: Column) -> Column:
     total = lambda xs, f: F.aggregate(xs, zero, lambda a, x: a + f(x))
     sentences = F.filter(F.split(F.coalesce(text, F.lit("")), _SENTENCE_END), lambda s: s != "")
 
-    def lane(h: Column) -> Column:
-        low = h.bitwiseAND(F.lit(31)).bitwiseOR(F.lit(32))
-        level = F.bit_count(F.bitwise_not(low).bitwiseAND(low - 1))
-        place = level * LANES + F.shiftright(h, 5).bitwiseAND(F.lit(LANES - 1))
-        return F.shiftleft(place.cast("long"), 32).bitwiseOR(_wrapped(F.shiftright(h, 9)))
+    def level(hashes: Column, k: int) -> Column:
+        """The lanes of a level: k low bits of a hash are 0 and the next is 1, or all are 0 in the last level."""
+        low = F.lit((1 << min(k + 1, _LEVEL_BITS)) - 1)
+        own = F.filter(hashes, lambda h: h.bitwiseAND(low) == (1 << k if k < _LEVEL_BITS else 0))
+        place = lambda h: F.shiftright(h, _LEVEL_BITS).bitwiseAND(F.lit(LANES - 1))
+        value = lambda h: _wrapped(F.shiftright(h, _LEVEL_BITS + _LANE_BITS))
+        return let(own, lambda hs: F.transform(F.sequence(F.lit(0), F.lit(LANES - 1)), lambda i: total(
+            hs, lambda h: F.when(place(h) == i, value(h)).otherwise(zero))))
 
     def lanes(s: Column) -> Column:
         first = [F.size(s).cast("long"), *(total(s, lambda x, k=k: _wrapped(F.xxhash64(x, F.lit(k)))) for k in range(DENSE))]
-        rest = let(F.transform(F.transform(s, lambda x: F.xxhash64(x)), lane), lambda xs: F.transform(
-            F.sequence(F.lit(0), F.lit(LEVELS * LANES - 1)),
-            lambda i: total(xs, lambda x: F.when(F.shiftright(x, 32) == i, _wrapped(x)).otherwise(zero))))
+        rest = let(F.transform(s, lambda x: F.xxhash64(x)), lambda hs: F.concat(*[level(hs, k) for k in range(LEVELS)]))
         return F.transform(F.concat(F.array(*first), rest), _wrapped)
 
     return let(sentences, lanes)

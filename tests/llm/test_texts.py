@@ -175,10 +175,11 @@ def test_fingerprints_add_up(spark):
     assert tuple(got) == (True, True, True, False)
 
 
-def test_likeness_is_near_the_share_of_common_sentences(spark):
+@pytest.mark.parametrize("sizes", [(10, 100, 1_000), (10_000, 100_000)])
+def test_likeness_is_near_the_share_of_common_sentences(spark, sizes):
     r = random.Random(3)
     rows = []
-    for n in (10, 100, 1_000):
+    for n in sizes:
         a = [f"sentence {r.random()}." for _ in range(n)]
         rows += [(" ".join(a), " ".join(a[:n - n * k // 4] + [f"new {r.random()}." for _ in range(n * k // 4)]), 1 - k / 4) for k in range(5)]
     pairs = spark.createDataFrame(rows, "a string, b string, want double").withColumns(
