@@ -39,7 +39,7 @@ class Rule:
 
 # Percentages, except for rules without a whole.
 RULES = (
-    Rule("too few or too many words", "n_words", None, 50, 100_000),
+    Rule("too few words", "n_words", None, 50, None),
     Rule("odd word length", "word_chars", "n_words", 300, 1_200),
     Rule("many symbols", "n_symbols", "n_words", None, 50),
     Rule("few stop words", "n_stop_words", "n_words", 5, None),

@@ -153,6 +153,13 @@ def test_quality_keeps_good_documents(spark, data_root):
     assert kept[1] > 0.97 and kept[0] < 0.2
 
 
+def test_long_documents_are_judged_like_others(spark):
+    r = random.Random(5)
+    text = " ".join(r.choice(["the", "of", *[f"word{r.randrange(10**6)}"] * 6]) for _ in range(120_000))
+    found = quality_rules.judge_quality(frame(spark, [(1, text), (2, "the same words " * 40_000)])).collect()
+    assert {x.doc_id: (x.n_words, x.kept) for x in found} == {1: (120_000, True), 2: (120_000, False)}
+
+
 def test_fingerprints_follow_edits(spark):
     rows = [(5, "abcdef"), (1_000_000, "é\nü x. y"), (7, None), (-3, ""), (6, "same."), (8, "same."), (None, "abc")]
     found = {r.doc_id: r for r in fingerprints.fingerprint_edits(frame(spark, rows)).collect()}
