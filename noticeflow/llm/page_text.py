@@ -26,6 +26,8 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold text to read.
 SILENT = frozenset("script style noscript template title head svg math iframe object select option textarea button".split())
+# Elements that can stand in the head of a page; any other one ends it, as its end tag may be left out.
+HEAD_PARTS = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Parts of a page around the article, by element and by words in class, id or role.
 ASIDE = frozenset("nav menu footer header aside form dialog".split())
@@ -69,7 +71,12 @@ class _Blocks(HTMLParser):
                                      self._heading, marked))
         self._parts, self._linked, self._heading = [], 0, False
 
+    def _in_head(self) -> bool:
+        return bool(self._open) and self._open[-1][0] == "head"
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self._in_head() and tag not in HEAD_PARTS:
+            self._close("head")
         if tag in INLINE and tag not in SILENT:
             if tag == "br":
                 self._parts.append(" ")
@@ -112,6 +119,8 @@ class _Blocks(HTMLParser):
         self._close(tag)
 
     def handle_data(self, data):
+        if self._in_head() and data.strip():
+            self._close("head")
         if self._open and self._open[-1][1]:
             return
         self._parts.append(data)

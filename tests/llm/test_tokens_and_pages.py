@@ -109,6 +109,15 @@ def test_main_text(spark):
     assert found == [(1, text, len(text)), (1, text, len(text)), (2, "", 0), (3, "", 0)]
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body><noscript><p>Turn scripts on</p></noscript>"])
+def test_main_text_without_end_of_head(start):
+    head = "<html><head><title>Big</title><noscript><img src=x>Off</noscript><meta charset=utf-8>"
+    rest = PAGE[PAGE.index("<div class=\"cookie"):]
+    assert page_text.main_text(head + start + rest, page_text.train()) == "Big & small\nOne two three 4\nYes."
+    assert [b.text for b in page_text.blocks("<head><title>Big</title> Plain <b>text</b>")] == ["Plain text"]
+    assert [b.text for b in page_text.blocks("<head><title>Big</title><b>Bold</b> text")] == ["Bold text"]
+
+
 def test_tree_learns_its_table():
     tree = page_text.train()
     for page in page_text.PAGES:
