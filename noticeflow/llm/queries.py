@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.llm import (
-    bpe_sql, fingerprints, mixing, near_duplicates, page_text, quality_rules, repeated_text, token_counts, token_files, url_rules,
+    bpe_sql, decontamination, fingerprints, mixing, near_duplicates, page_text, quality_rules, repeated_text, token_alignment,
+    token_counts, token_files, url_rules,
 )
 from noticeflow.sources.store import new_work_dir
 
@@ -94,3 +95,18 @@ def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How often to use each document so that domains reach their target weights."""
     return mixing.mix(_table(spark, folder, "documents"), _table(spark, folder, "labels"), keep=["doc_id"]).select(
         "doc_id", "n_tokens", *[F.col("shares")[k].alias(f"{d}_share") for k, d in enumerate(mixing.DOMAINS)], "rate", "copies")
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and of which."""
+    found = decontamination.decontaminate(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_token_links(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    found = token_alignment.align(_table(spark, folder, "documents"), _tokenizer(tokenizer_dir, "byte_bpe_50k.json"),
+                                  _tokenizer(tokenizer_dir, "piece_bpe_32k.model"), groups=lambda g: F.when(g == "", "").otherwise(F.sha2(g, 256)))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
