@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from noticeflow.sources.store import new_work_dir
+from noticeflow.llm.work_tables import WorkTables
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -14,15 +14,12 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     Links from an id to itself and links with a null end are left out; nodes
     without other links are not returned. Each step ties every node to the
     smallest id next to it, so the number of steps grows with the logarithm of
-    the longest chain. Each step's links are written to the shared work folder.
+    the longest chain. The links of the last step stay in the shared work folder.
     """
-    spark = links.sparkSession
-    root = new_work_dir(spark, "components")
+    tables = WorkTables(links.sparkSession, "components")
 
     def kept(df: DataFrame, name: str) -> DataFrame:
-        path = f"{root}/{name}"
-        df.where("a > b").distinct().write.parquet(path)
-        return spark.read.parquet(path)
+        return tables.store(df.where("a > b").distinct(), name)
 
     def least(df: DataFrame) -> DataFrame:
         return df.groupBy("a").agg(F.min("b").alias("m"))
@@ -39,6 +36,7 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         # A node and its smaller neighbours go to the smallest of these.
         small = large.join(least(large), "a")
         now = kept(small.select("b", "m").union(small.select("a", "m")).toDF("a", "b"), f"links-{step}")
+        tables.keep_only(f"links-{step}")
         seen = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if seen == mark:
             break

@@ -26,7 +26,7 @@ from noticeflow.llm.batches import slices
 from noticeflow.llm.components import connected_components
 from noticeflow.llm.shingles import SHINGLE_WORDS, set_key, shingle_set
 from noticeflow.sizing import bounded
-from noticeflow.sources.store import new_work_dir
+from noticeflow.llm.work_tables import WorkTables
 
 # Frequencies are counted in this many slots. Shingles that share a slot are
 # ordered as if equally frequent, which costs time in a huge corpus, never links.
@@ -95,17 +95,14 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (total - shared)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, path: str, words: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, tables: WorkTables, name: str, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets are similar enough.
 
     nodes: node, key, first_doc. Only texts of nodes that occur in a pair are read."""
-    spark = docs.sparkSession
-    pairs.write.parquet(f"{path}/pairs")
-    pairs = spark.read.parquet(f"{path}/pairs")
-    wanted = nodes.join(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "node").select(
-        "node", "key", "first_doc")
-    wanted.write.parquet(f"{path}/wanted")
-    texts = docs.join(bounded(spark.read.parquet(f"{path}/wanted")), F.col("id") == F.col("first_doc")).select(
+    pairs = tables.store(pairs, f"{name}-pairs")
+    wanted = tables.store(nodes.join(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "node").select(
+        "node", "key", "first_doc"), f"{name}-wanted")
+    texts = docs.join(bounded(wanted), F.col("id") == F.col("first_doc")).select(
         "node", "key", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,8 +113,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, path: str, wo
                 yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.tobytes() for s in found], pa.binary())],
                                                  ["node", "shingles"]).filter(own)
 
-    texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]).write.parquet(f"{path}/sets")
-    kept = spark.read.parquet(f"{path}/sets")
+    kept = tables.store(texts.mapInArrow(sets, "node long, shingles binary").dropDuplicates(["node"]), f"{name}-sets")
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,10 +121,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, path: str, wo
                 [_similar(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent)
                  for x, y in zip(batch.column("x"), batch.column("y"))], pa.bool_()))
 
-    (pairs.join(kept.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-     .join(kept.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-     .select("a", "b", "x", "y").mapInArrow(check, "a long, b long").write.parquet(f"{path}/links"))
-    return spark.read.parquet(f"{path}/links")
+    both = (pairs.join(kept.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(kept.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b").select("a", "b", "x", "y"))
+    return tables.store(both.mapInArrow(check, "a long, b long"), f"{name}-links")
 
 
 def near_duplicates(docs: DataFrame, *, percent: int = 80, words: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -140,11 +135,11 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80, words: int = SHINGLE_
     smallest id that links reach, the document's own included. One row per row
     of docs, repeated rows included; other columns are left out. A text without
     words has no shingles and its own component. A row with a null id is not
-    compared and has a null component. Intermediate tables go to the shared
-    work folder.
+    compared and has a null component. The result is written to the shared work
+    folder.
     """
     spark = docs.sparkSession
-    root = new_work_dir(spark, "near-duplicates")
+    tables = WorkTables(spark, "near-duplicates")
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     classes = spark.sparkContext.broadcast(frequency_classes(rows, "text", words))
@@ -167,26 +162,23 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80, words: int = SHINGLE_
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes).view(np.int64)))],
                     ["id", "n", "key", "prefix"])
 
-    rows.mapInArrow(describe, f"id {kind}, n int, key binary, prefix array<long>").write.parquet(f"{root}/documents")
-    described = spark.read.parquet(f"{root}/documents")
-    (described.where("n > 0 AND id IS NOT NULL").groupBy("key")
-     .agg(F.min("id").alias("first_doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
-     .withColumn("node", F.monotonically_increasing_id()).write.parquet(f"{root}/nodes"))
-    nodes = spark.read.parquet(f"{root}/nodes")
+    described = tables.store(rows.mapInArrow(describe, f"id {kind}, n int, key binary, prefix array<long>"), "documents")
+    nodes = tables.store(described.where("n > 0 AND id IS NOT NULL").groupBy("key")
+                         .agg(F.min("id").alias("first_doc"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+                         .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     entries = nodes.select("node", "n", F.posexplode("prefix").alias("pos", "shingle"))
     groups = (entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("members"), F.min("n").alias("least_n"),
                                              F.min(F.struct("pos", "node", "n")).alias("hub")).where("members > 1"))
     # An entry counts only if it can meet at least the shortest set of its group.
     shortest = F.greatest(F.col("least_n"), F.ceil(percent * F.col("n") / F.lit(100) - 1e-9))
-    (entries.join(groups, "shingle").where(F.col("pos") <= F.col("n") - _needed(F.col("n"), shortest, percent))
-     .select("shingle", "node", "n", "pos", "hub").write.parquet(f"{root}/meetings"))
-    meetings = spark.read.parquet(f"{root}/meetings")
+    meetings = tables.store(entries.join(groups, "shingle").where(F.col("pos") <= F.col("n") - _needed(F.col("n"), shortest, percent))
+                            .select("shingle", "node", "n", "pos", "hub"), "meetings")
 
     pair = (F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     to_hub = (meetings.select(F.struct("node", "n", "pos").alias("x"), F.col("hub").alias("y"))
               .where((F.col("x.node") != F.col("y.node")) & _can_meet("x", "y", percent)).select(*pair).distinct())
-    links = _verified(to_hub, nodes, rows, f"{root}/hub", words, percent)
+    links = _verified(to_hub, nodes, rows, tables, "hub", words, percent)
     near = connected_components(links)
 
     def placed(df: DataFrame, node: str, name: str) -> DataFrame:
@@ -194,21 +186,23 @@ def near_duplicates(docs: DataFrame, *, percent: int = 80, words: int = SHINGLE_
                        ).withColumn(name, F.coalesce(name, F.col(node))).drop("_n")
 
     hubs = placed(meetings.select(F.col("hub.node").alias("hub_node")).distinct(), "hub_node", "hub_part")
-    placed(meetings.withColumn("hub_node", F.col("hub.node")), "node", "part").join(hubs, "hub_node").select(
-        "shingle", F.struct("node", "n", "pos", "part").alias("x"), "hub_part").write.parquet(f"{root}/placed")
-    members = spark.read.parquet(f"{root}/placed")
+    members = tables.store(placed(meetings.withColumn("hub_node", F.col("hub.node")), "node", "part").join(hubs, "hub_node").select(
+        "shingle", F.struct("node", "n", "pos", "part").alias("x"), "hub_part"), "placed")
+    tables.keep_only("documents", "nodes", "placed", "hub-pairs", "hub-links")
     apart = members.where("x.part != hub_part").select("shingle", "x")
     others = members.select("shingle", F.col("x").alias("y"), (F.col("x.part") != F.col("hub_part")).alias("y_apart"))
     rest = (apart.join(others, "shingle")
             .where((F.col("x.part") != F.col("y.part")) & (~F.col("y_apart") | (F.col("x.node") < F.col("y.node")))
-                   & _can_meet("x", "y", percent)).select(*pair).distinct().join(spark.read.parquet(f"{root}/hub/pairs"), ["a", "b"], "left_anti"))
-    more = _verified(rest, nodes, rows, f"{root}/rest", words, percent)
+                   & _can_meet("x", "y", percent)).select(*pair).distinct().join(spark.read.parquet(f"{tables.root}/hub-pairs"), ["a", "b"], "left_anti"))
+    more = _verified(rest, nodes, rows, tables, "rest", words, percent)
 
     parts = connected_components(links.union(more))
     placed_nodes = nodes.select("node", "key", "first_doc").join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     smallest = placed_nodes.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     by_key = placed_nodes.join(smallest, "component").select("key", "component_id")
-    return described.join(by_key, "key", "left").select(
+    found = tables.store(described.join(by_key, "key", "left").select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"),
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")), "components")
+    tables.keep_only("components")
+    return found

@@ -29,19 +29,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from noticeflow.llm.batches import slices
-from noticeflow.llm.shingles import RunHashes
+from noticeflow.llm.shingles import RunHashes, mix
 from noticeflow.llm.suffix_array import suffix_array
-from noticeflow.sources.store import new_work_dir
+from noticeflow.llm.work_tables import WorkTables
 
 WINDOW = 400
 MARKS_BROADCAST_BYTES, MARK_BYTES = 32 << 20, 48
 GATHERED_STRINGS = 20_000
-_GRAM = 16
 _PLACE_BITS = 28
 _SORTED_AT_ONCE = 100_000
 _ALL = -1  # every window of a cell or piece
 
 
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """A hash of the 16 bytes from each place on."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return mix(eights[:-8] * np.uint64(0x9E3779B97F4A7C15) ^ mix(eights[8:]))
+
+
 class Cells:
     """The cells of one text: anchors with their first and last window start."""
 
@@ -56,7 +61,7 @@ class Cells:
         n = windows + self.reach - 1
         at = np.arange(n)
         low = np.uint64((1 << _PLACE_BITS) - 1)
-        keys = (self.hashes(at, at + _GRAM) & ~low) | at.astype(np.uint64)
+        keys = (_gram_hashes(data)[:n] & ~low) | at.astype(np.uint64)
         # Smallest key of each stretch of `reach`, from smallest keys before and after block ends.
         blocks = np.full(-(-n // self.reach) * self.reach, ~np.uint64(0))
         blocks[:n] = keys
@@ -183,16 +188,13 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, least_words: int =
     """
     if not 64 <= length <= 1_000:
         raise ValueError(f"length must be from 64 to 1,000 bytes, not {length}")
-    spark, step = docs.sparkSession, length // 16
-    root = new_work_dir(spark, "repeated-text")
+    step = length // 16
+    tables = WorkTables(docs.sparkSession, "repeated-text")
+    stored = tables.store
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text")).withColumn(
         "text_key", F.xxhash64("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -207,12 +209,14 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, least_words: int =
 
     long_texts = rows.where(F.octet_length("text") >= length).select("text_key", "text")
     cells = stored(long_texts.mapInArrow(scan, "shared long, whole long, text_key long, a long"), "cells")
+    shared = cells.groupBy("shared").agg(F.count(F.lit(1)).alias("cells"), (F.min("whole") != F.max("whole")).alias("differ")).where("cells > 1")
+    cells = stored(cells.join(shared.drop("cells"), "shared"), "shared-cells")
+    tables.keep_only("shared-cells")
     # Of equal cells, those of one text stand for all when their edges are compared.
-    alike = stored(cells.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("chosen")), "alike")
-    shared = alike.groupBy("shared").agg(F.sum("copies").alias("cells"), F.count(F.lit(1)).alias("kinds")).where("cells > 1")
-    known = stored(cells.join(alike.join(shared, "shared").select("shared", "whole", "copies", "chosen", "kinds"), ["shared", "whole"])
-                   .select("text_key", "a", (F.col("copies") > 1).alias("repeats"), ((F.col("kinds") > 1) & (F.col("text_key") == F.col("chosen"))).alias("open"))
-                   .distinct(), "known")
+    alike = cells.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("chosen"))
+    known = stored(cells.join(alike, ["shared", "whole"]).select(
+        "text_key", "a", (F.col("copies") > 1).alias("repeats"), (F.col("differ") & (F.col("text_key") == F.col("chosen"))).alias("open")).distinct(), "known")
+    tables.keep_only("known")
 
     def mark(df: DataFrame) -> DataFrame:
         return df.select("text_key", "a", F.lit(_ALL).alias("q"), F.lit(_ALL).cast("long").alias("mask"))
@@ -234,6 +238,7 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, least_words: int =
 
     pieces = stored(_with_marks(long_texts, _by_text(mark(known.where("open"))), "inner").mapInArrow(
         cut, "text_key long, a long, q int, shared long, common long, left binary, right binary"), "pieces")
+    tables.keep_only("known", "pieces")
     group, string = ["shared", "common"], ["shared", "common", "left", "right"]
     strings = pieces.groupBy(*string).agg(F.count(F.lit(1)).alias("copies"))
     sizes = strings.groupBy(*group).agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("pieces")).where("pieces > 1")
@@ -271,6 +276,7 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, least_words: int =
              .union(strings.where("copies > 1").select(*string, F.lit(_ALL).cast("long").alias("mask"))))
     edges = pieces.join(masks, string).select("text_key", "a", "q", "mask")
     marks = stored(_by_text(mark(known.where("repeats")).union(edges)), "marks")
+    tables.keep_only("marks")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))

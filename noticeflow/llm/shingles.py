@@ -2,7 +2,7 @@
 
 Words are what lies between blanks (space, tab, line breaks); A-Z count as
 a-z. A shingle is hashed as the run of bytes from its first to its last word
-with single spaces between. Running sums of a polynomial in an odd base give
+with single spaces between. Running sums of polynomials modulo a prime give
 the hash of every run at once, without a loop over words.
 """
 
@@ -17,25 +17,34 @@ SHINGLE_WORDS = 5
 _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+_PRIME = (1 << 31) - 1
+_BASES = 0x2F0B4C47, 0x5851F42D
+
+
+def _reduced(x: np.ndarray) -> np.ndarray:
+    """x modulo the prime, or the prime itself for 0, in a few cheap steps."""
+    p = np.uint64(_PRIME)
+    for _ in range(3):
+        x = (x & p) + (x >> np.uint64(31))
+    return x
 
 
 class _Powers:
-    """Powers of the base and of its inverse modulo 2^64, made as far as needed."""
+    """Powers of a base and of its inverse modulo the prime, made as far as needed."""
 
-    def __init__(self):
+    def __init__(self, base: int):
+        self._base = base
         self.up = self.down = np.ones(1, np.uint64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         while len(self.up) < n:
             k = len(self.up)
-            self.up = np.concatenate([self.up, self.up * np.uint64(pow(_BASE, k, 1 << 64))])
-            self.down = np.concatenate([self.down, self.down * np.uint64(pow(_BASE, -k, 1 << 64))])
+            self.up = np.concatenate([self.up, _reduced(self.up * np.uint64(pow(self._base, k, _PRIME)))])
+            self.down = np.concatenate([self.down, _reduced(self.down * np.uint64(pow(self._base, -k, _PRIME)))])
         return self.up[:n], self.down[:n]
 
 
-_powers = _Powers()
+_powers = [_Powers(b) for b in _BASES]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -46,16 +55,24 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class RunHashes:
-    """64-bit hashes of any runs of a byte array."""
+    """62-bit hashes of any runs of a byte array, spread over 64 bits.
+
+    Modulo a power of two, some pairs of patterned texts would always be hashed alike; modulo a prime none are.
+    Sums may overflow; their differences don't for runs of less than 32 MB."""
 
     def __init__(self, data: np.ndarray):
-        up, self._down = _powers.upto(len(data) + 1)
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=self._sums[1:])
+        values = data.astype(np.uint64) + np.uint64(1)
+        self._lanes = []
+        for powers in _powers:
+            up, down = powers.upto(len(data) + 1)
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(values * up[:-1], out=sums[1:])
+            self._lanes.append((sums, down))
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of data[start:end] for each pair of bounds."""
-        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + (ends - starts).astype(np.uint64))
+        a, b = (_reduced(_reduced(sums[ends] - sums[starts]) * down[starts]) for sums, down in self._lanes)
+        return mix((a << np.uint64(32) | b) + mix((ends - starts).astype(np.uint64)))
 
 
 def shingle_set(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:

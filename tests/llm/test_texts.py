@@ -59,6 +59,13 @@ def groups_by_brute_force(rows):
     return {i: (len(sets[i]), part[i]) for i in sets}
 
 
+def test_patterned_words_are_told_apart():
+    """Sums of powers modulo 2^64 would take these two words for the same."""
+    one, other = ("".join("ab"[(i.bit_count() + k) % 2] for i in range(1_024)) for k in (0, 1))
+    assert shingle_set(one) != shingle_set(other)
+    assert shingle_set(f"x {one}") != shingle_set(f"x {other}")
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rows = copies()
     found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
