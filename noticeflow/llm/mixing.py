@@ -10,6 +10,7 @@ the same shares are fitted as one: the whole corpus comes down to a small table
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -97,10 +98,11 @@ def telling_words(rows: DataFrame) -> list[str]:
 
 def learn(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLED, id_col: str = "doc_id",
           text_col: str = "text") -> PipelineModel | None:
-    """A classifier of domains from at most max_labelled labelled documents, picked by a
-    hash of their ids; None if fewer than two domains are labelled."""
+    """A classifier of domains from at most max_labelled of the labelled documents, picked by a
+    hash of their ids; None if fewer than two domains are labelled. Labels without a document don't count."""
     known = (labels.select(F.col(id_col).alias("_id"), domain_of(F.col("quality"), F.col("toxic")).cast("double").alias("_domain"))
-             .dropna().dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
+             .dropna().dropDuplicates(["_id"]).join(docs.select(docs[id_col].alias("_id")), "_id", "left_semi")
+             .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
     rows = docs.join(F.broadcast(known), docs[id_col] == F.col("_id")).select(
         F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("_text"), "_domain")
     path = new_work_dir(docs.sparkSession, "labelled")
@@ -120,7 +122,9 @@ def learn(docs: DataFrame, labels: DataFrame, *, max_labelled: int = MAX_LABELLE
 
 
 def _fit(mixture: Mixture, known: DataFrame, targets: Mapping[str, float], tolerance: float, max_steps: int) -> None:
-    """Add steps to mixture until the domains of `known` (n_tokens, shares) are near their targets."""
+    """Add steps to mixture until the domains of `known` (n_tokens, shares) are near their targets.
+
+    Each step is one pass of Spark over the rates so far, on one row for all documents with nearly the same shares."""
     if set(targets) != set(DOMAINS) or min(targets.values()) < 0 or targets[DOMAINS[0]] <= 0:
         raise ValueError(f"targets must name {', '.join(DOMAINS)} with weights of 0 or more, the first above 0")
 
@@ -128,31 +132,40 @@ def _fit(mixture: Mixture, known: DataFrame, targets: Mapping[str, float], toler
         return
     near = [F.floor(F.col("shares")[k] * SHARE_PARTS).alias(f"part{k}") for k in range(1, len(DOMAINS))]
     own = [F.sum(F.col("n_tokens") * F.col("shares")[k]).alias(d) for k, d in enumerate(DOMAINS)]
-    rows = known.where("n_tokens > 0").groupBy(*near).agg(*own).select(*DOMAINS).collect()
-    tokens = np.array(rows, float).reshape(-1, len(DOMAINS))
-    shares, rates, start = tokens / tokens.sum(axis=1, keepdims=True), np.ones(len(tokens)), tokens.sum(axis=0)
+    path = new_work_dir(known.sparkSession, "alike-shares")
+    known.where("n_tokens > 0").groupBy(*near).agg(*own).select(F.array(*DOMAINS).alias("tokens")).coalesce(1).write.parquet(path)
+    tokens = F.col("tokens")
+    alike = known.sparkSession.read.parquet(path).withColumn("shares", F.transform(tokens, lambda t: t / sum((tokens[k] for k in range(1, len(DOMAINS))), tokens[0])))
+
+    def totals() -> np.ndarray:
+        used = alike.select("tokens", mixture.rate(F.col("shares")).alias("rate"))
+        return np.array([x or 0.0 for x in used.agg(*[F.sum(F.col("rate") * tokens[k]) for k in range(len(DOMAINS))]).first()])
+
+    start = now = totals()
     wanted = start[0] * np.array([targets[d] / targets[DOMAINS[0]] for d in DOMAINS])
-    for _ in range(max_steps):
-        errors = rates @ tokens - wanted
-        if (abs(errors) <= tolerance * start)[start > 0].all():
-            break
+    # An absent domain can't be had, however often documents are used.
+    far = lambda: (abs(now - wanted) > tolerance * start)[start > 0].any()
+    while far() and len(mixture.steps) < max_steps:
         # Dividing by a domain's own tokens makes a full step safe: shares of a document sum to 1.
-        step = np.divide(errors, start, out=np.zeros(len(DOMAINS)), where=start > 0)
-        mixture.steps.append(step.tolist())
-        rates = np.maximum(0.0, rates - shares @ step)
+        mixture.steps.append(np.divide(now - wanted, start, out=np.zeros(len(DOMAINS)), where=start > 0).tolist())
+        now = totals()
+    report = logging.getLogger(__name__)
+    report.log(logging.WARNING if far() else logging.INFO, "tokens by domain after %d steps: %s; wanted: %s", len(mixture.steps),
+               dict(zip(DOMAINS, now.round().tolist())), dict(zip(DOMAINS, wanted.round().tolist())))
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, *, max_labelled: int = MAX_LABELLED,
         tolerance: float = 1e-2, max_steps: int = 200, keep: list[str] | None = None, id_col: str = "doc_id",
         text_col: str = "text") -> DataFrame:
-    """docs with `n_tokens`, `shares`, `rate` and `copies` (the rate rounded to a whole number).
+    """docs with `n_tokens`, `shares`, `rate` and `copies`: the rate rounded up or down to a whole number, with its
+    fraction as the chance to go up, so that the copies of many documents come to the same total.
 
     The total is chosen so that the first domain keeps as many tokens as it has.
     Labels are rows of id, quality and toxic (0 or 1); labels without a
     document, with a null, or after the first for an id are not used. An empty
     table of documents, or labels of one domain only, give every document a rate of 1.
     Fitting ends once every domain is within `tolerance` of its target, as a part of
-    the tokens that the domain has in docs, or after max_steps steps.
+    the tokens that the domain has in docs, or after max_steps steps; the log says how near they came.
 
     One row per row of docs, with the columns in `keep` or all; those with the
     names above are replaced. A null text has no tokens. The judged documents are
@@ -162,7 +175,11 @@ def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGE
     mixture = Mixture(learn(docs, labels, max_labelled=max_labelled, id_col=id_col, text_col=text_col), [])
     path = new_work_dir(spark, "domain-shares")
     judged = mixture.shares(docs.drop("n_tokens", "shares", "rate", "copies"), text_col)
-    (judged if keep is None else judged.select(*keep, "n_tokens", "shares")).write.parquet(path)
+    judged = judged if keep is None else judged.select(*keep, "n_tokens", "shares")
+    # The place of a row in the table decides how its rate is rounded, so repeated rows are rounded apart.
+    judged.withColumn("_place", F.monotonically_increasing_id()).write.parquet(path)
     known = spark.read.parquet(path)
     _fit(mixture, known, targets, tolerance, max_steps)
-    return known.withColumn("rate", mixture.rate(F.col("shares"))).withColumn("copies", F.round("rate").cast("int"))
+    # A rate as near to a whole number as the fit is to its targets counts as whole.
+    chance = F.greatest(F.lit(tolerance), F.least(F.lit(1 - tolerance), F.pmod(F.xxhash64("_place"), F.lit(1 << 20)) / (1 << 20)))
+    return known.withColumn("rate", mixture.rate(F.col("shares"))).withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("_place")

@@ -29,4 +29,11 @@ PAGES = (
     f"""<body><p><a href="/">Start</a> | <a href="/all">All pages</a></p><div><div data-main>{_LONG} {_LONG}</div>
     <div data-main>{_LONG}</div></div><p><a href="/imprint">Imprint</a></p></body>""",
     f"""<body><nav>{_LONG}</nav><article data-main><p>Yes.</p></article><footer><p>{_LONG}</p><p>Bye.</p></footer></body>""",
+    # Pages without telling names, where only the blocks around a block tell what it is.
+    f"""<body><div><a href="/">Home</a></div><div>Est. 1990</div><div><a href="/all">All the news of today</a></div>
+    <div data-main>{_LONG}</div><div data-main>So be it.</div><div data-main>{_LONG} {_LONG}</div><div data-main>They left at noon.</div>
+    <div data-main>{_LONG}</div><div><a href="/a">More about the bridge</a></div><div>Page 1 of 7</div><div><a href="/b">Next page</a></div></body>""",
+    f"""<body><table><tr><td><a href="/x">Sports</a></td></tr><tr><td>Since last week</td></tr><tr><td><a href="/y">Weather for all regions</a></td></tr></table>
+    <div data-main>{_LONG} {_LONG}</div><div data-main>Nobody was hurt.</div><div data-main>{_LONG}</div>
+    <div><a href="/z">Write to us</a></div><div>Made by hand</div><div><a href="/q">Terms of use</a></div></body>""",
 )

@@ -1,14 +1,18 @@
 """Main text of web pages.
 
 A page is read as a flat list of text blocks. Each block is described by its
-word count and link density, those of the blocks before and after it, and the
-kind of part it stands in. A decision tree, trained on the small labelled table
+word count and link density, those of the blocks before and after it, and what the
+elements around it are called. A decision tree, trained on the small labelled table
 in `page_samples`, tells article text from menus, notices, adverts and the like.
+
+Names mislead: a form or a `content-sidebar-wrap` may hold the whole page. So a side
+part only counts as one if it doesn't hold a main heading and much of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -38,6 +42,19 @@ ASIDE_WORDS = frozenset(
 ARTICLE = frozenset("article main".split())
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 _HINTS = ("class", "id", "role")
+# Names with these words tell what a part has or lacks, not what it is.
+HAVING = frozenset("has no with without".split())
+# A side part with a main heading and this share of the page's words outside links is none.
+MUCH = 1 / 3
+
+
+def named_parts(attrs: Sequence[tuple[str, str | None]]) -> tuple[bool, bool]:
+    """Whether class, id and role name a side part, and whether they name the article."""
+    names = [{*re.split(r"[^a-z]+", name)} for k, v in attrs if k in _HINTS and v for name in v.lower().split()]
+    names = [words for words in names if not words & HAVING]
+    article = any(words & ARTICLE_WORDS for words in names)
+    # The header of an entry is part of it.
+    return any(words & (ASIDE_WORDS - {"header"} if words & ARTICLE_WORDS else ASIDE_WORDS) for words in names), article
 
 
 @dataclass
@@ -45,9 +62,9 @@ class Block:
     text: str
     words: int
     link_share: float
-    aside: bool
+    sides: tuple[int, ...]
     article: bool
-    heading: bool
+    heading: int
     marked: bool
 
 
@@ -57,19 +74,21 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, bool, bool, bool]] = []  # name, silent, aside, article, marked
+        # Name, silent, numbers of the side parts around it, article, marked
+        self._open: list[tuple[str, bool, tuple[int, ...], bool, bool]] = []
         self._parts: list[str] = []
-        self._linked = 0
+        self._linked = self._sides = self._heading = 0
         self._in_link = False
-        self._heading = False
+
+    def _around(self) -> tuple[str, bool, tuple[int, ...], bool, bool]:
+        return self._open[-1] if self._open else ("", False, (), False, False)
 
     def _end_block(self) -> None:
         words = "".join(self._parts).split()
         if words:
-            _, _, aside, article, marked = self._open[-1] if self._open else ("", False, False, False, False)
-            self.blocks.append(Block(" ".join(words), len(words), min(1.0, self._linked / len(words)), aside, article,
-                                     self._heading, marked))
-        self._parts, self._linked, self._heading = [], 0, False
+            _, _, sides, article, marked = self._around()
+            self.blocks.append(Block(" ".join(words), len(words), min(1.0, self._linked / len(words)), sides, article, self._heading, marked))
+        self._parts, self._linked, self._heading = [], 0, 0
 
     def _in_head(self) -> bool:
         return bool(self._open) and self._open[-1][0] == "head"
@@ -85,18 +104,18 @@ class _Blocks(HTMLParser):
             return
         self._end_block()
         self._in_link = False
-        self._heading = re.fullmatch("h[1-6]", tag) is not None
+        self._heading = int(tag[1]) if re.fullmatch("h[1-6]", tag) else 0
         if tag in VOID:
             return
         if tag == "p":
             self._close("p")
-        _, silent, aside, article, marked = self._open[-1] if self._open else ("", False, False, False, False)
-        hints = {w for k, v in attrs if k in _HINTS and v for w in re.split(r"[^a-z]+", v.lower())}
-        within = tag in ARTICLE or bool(hints & ARTICLE_WORDS)
-        if tag not in ("html", "body"):
-            # A heading group inside an article belongs to it.
-            aside = aside or tag in ASIDE and not (tag == "header" and article) or bool(hints & ASIDE_WORDS)
-        self._open.append((tag, silent or tag in SILENT, aside, article or within,
+        _, silent, sides, article, marked = self._around()
+        side, within = named_parts(attrs)
+        # A heading group inside an article belongs to it.
+        if tag not in ("html", "body") and (side or tag in ASIDE and not (tag == "header" and (article or within))):
+            self._sides += 1
+            sides = *sides, self._sides
+        self._open.append((tag, silent or tag in SILENT, sides, article or within or tag in ARTICLE,
                            marked or any(k == MAIN_MARK for k, _ in attrs)))
 
     def _close(self, tag: str) -> None:
@@ -133,11 +152,22 @@ class _Blocks(HTMLParser):
 
 
 def blocks(html: str) -> list[Block]:
-    """The text blocks of a page; white space inside each is single spaces."""
+    """The text blocks of a page; white space inside each is single spaces. Side parts that hold the article don't count."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    return parser.blocks
+    found = parser.blocks
+    main = min((b.heading for b in found if b.heading), default=0)
+    titled = {side for b in found if b.heading == main for side in b.sides} if main else set()
+    if titled:
+        held: Counter[int] = Counter()
+        for b in found:
+            for side in (0, *b.sides):  # 0: the page
+                held[side] += round(b.words * (1 - b.link_share))
+        wide = {side for side in titled if held[side] >= MUCH * held[0]}
+        for b in found:
+            b.sides = tuple(side for side in b.sides if side not in wide)
+    return found
 
 
 FEATURES = ("words", "link share", "words before", "link share before", "words after", "link share after",
@@ -147,7 +177,7 @@ FEATURES = ("words", "link share", "words before", "link share before", "words a
 def features(found: Sequence[Block]) -> list[tuple[float, ...]]:
     """One row of FEATURES per block."""
     sizes = [(0, 0.0), *((b.words, b.link_share) for b in found), (0, 0.0)]
-    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], b.aside, b.article, b.heading) for i, b in enumerate(found)]
+    return [(*sizes[i + 1], *sizes[i], *sizes[i + 2], bool(b.sides), b.article, b.heading > 0) for i, b in enumerate(found)]
 
 
 Tree = bool | tuple[int, float, "Tree", "Tree"]  # a verdict, or: feature, bound, tree up to the bound, tree above

@@ -118,6 +118,30 @@ def test_main_text_without_end_of_head(start):
     assert [b.text for b in page_text.blocks("<head><title>Big</title><b>Bold</b> text")] == ["Bold text"]
 
 
+STORY = "<h1>The river rose again</h1><p>On Monday the river rose by a metre and flooded the lower part of the town.</p><p>Nobody was hurt.</p>"
+AROUND = ("<nav><a href='/'>Home</a> <a href='/n'>News</a></nav>", "<div class='sidebar-widget'><p>Buy our calendar with pictures of the town.</p></div>"
+          "<section id='comments'><h2>Comments</h2><p>I saw it too, and it was the worst flood in many years, I think.</p></section><footer>All rights reserved.</footer>")
+
+
+@pytest.mark.parametrize("start, end", [
+    ("<form action='/'>", "</form>"), ("<div class='layout with-sidebar'>", "</div>"), ("<div id='content-sidebar-wrap'>", "</div>"),
+    ("<article class='post no-comments'>", "</article>"), ("<article>", "</article>"), ("<div>", "</div>")])
+@pytest.mark.parametrize("whole_page", [True, False])
+def test_misleading_names(start, end, whole_page):
+    """Made-up pages whose article stands in an element that is named like a side part."""
+    page = f"{start}{AROUND[0]}{STORY}{AROUND[1]}{end}" if whole_page else f"{AROUND[0]}{start}{STORY}{end}{AROUND[1]}"
+    headed = page.replace("<h1>", "<div class='entry-header'><h1>").replace("</h1>", "</h1></div>")
+    want = "The river rose again\nOn Monday the river rose by a metre and flooded the lower part of the town.\nNobody was hurt."
+    tree = page_text.train()
+    assert page_text.main_text(f"<body>{page}</body>", tree) == page_text.main_text(headed, tree) == want
+
+
+def test_tree_looks_at_neighbours():
+    def asked(tree):
+        return set() if isinstance(tree, bool) else {page_text.FEATURES[tree[0]]} | asked(tree[2]) | asked(tree[3])
+    assert asked(page_text.train()) & {"words before", "link share before", "words after", "link share after"}
+
+
 def test_tree_learns_its_table():
     tree = page_text.train()
     for page in page_text.PAGES:
@@ -137,6 +161,14 @@ def test_mixture_meets_targets_and_leaves_clean_documents(spark, data_root):
     assert kept[1, 0] > 0.9 and kept[1, 1] < 0.5
 
 
+def test_copies_meet_targets_with_labels_for_other_documents(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    others = spark.range(10**7, 10**7 + 200_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    mixed = mixing.mix(docs, labels.select("doc_id", "quality", "toxic").union(others), {"clean": 0.7, "poor": 0.2, "toxic": 0.1}, keep=["doc_id"])
+    total = mixed.select(*[F.sum(F.col("n_tokens") * F.col("copies") * F.col("shares")[k]) for k in range(3)]).first()
+    assert [x / sum(total) for x in total] == pytest.approx([0.7, 0.2, 0.1], abs=0.01)
+
+
 @pytest.mark.parametrize("toxic, length", [(40, 5), (4, 60)])
 def test_rare_toxic_documents_go(spark, toxic, length):
     """Made-up texts; toxic ones have an odd word, and under 2 % of all tokens."""
