@@ -23,7 +23,7 @@ CLEAN_ONLY = {"clean": 1.0, "poor": 0.0, "toxic": 0.0}
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
+    """Leave out documents that the quality rules reject, those without text among them. Repeated rows all stay or all go."""
     judged = docs.withColumn("document", F.struct(*docs.columns)).select("document", "text")
     kept = quality_rules.judge_quality(judged, id_col="document").where("kept")
     return kept.select("document.*")
@@ -56,13 +56,17 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Use each document as often as the target weights of the domains ask for: all tokens from the clean domain."""
-    mixed = mixing.mix(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), CLEAN_ONLY)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """Use each document as often as the target weights of the domains ask for: all tokens from the clean domain.
+
+    Repeated rows are judged alike, each for itself; a null text has no tokens and counts as clean as an empty one.
+    """
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+    mixed = mixing.mix(rows, spark.read.parquet(f"{sf_dir}/labels.parquet"), CLEAN_ONLY, keep=["document"])
+    return mixed.select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document")).select("document.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, with the text that they decode to."""
+    """Token ids of each document, with the text that they decode to. A null text counts as empty and has no ids."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return bpe_sql.encode(docs, ranks, decoded=True).select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
