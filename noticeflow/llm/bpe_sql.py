@@ -10,7 +10,6 @@ word has such a pair. Every distinct word of a batch is encoded once.
 from __future__ import annotations
 
 import base64
-import functools
 
 import duckdb
 import numpy as np
@@ -161,12 +160,6 @@ class SqlBpe:
         return [bytes.fromhex(next(texts)) if n else b"" for n in pa.compute.list_value_length(ids).to_pylist()]
 
 
-@functools.lru_cache(maxsize=1)
-def _shared(rank_file: bytes) -> tuple[SqlBpe, PieceCache[bytes]]:
-    bpe = SqlBpe(rank_file)
-    return bpe, PieceCache(bpe.encode_pieces, limit=600_000)
-
-
 def _lists(parts: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
@@ -184,7 +177,9 @@ def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col:
     shared = share_file(docs.sparkSession, rank_file)
 
     def start():
-        bpe, cache = _shared(shared.value)
+        # Made for each task: a Python worker that waits for its next one then holds no memory.
+        bpe = SqlBpe(shared.value)
+        cache = PieceCache(bpe.encode_pieces, limit=600_000)
 
         def work(texts: list[str | None]) -> list[pa.Array]:
             ids = _lists([b"".join(values) for values in cache.values(texts)])
@@ -205,7 +200,7 @@ def decode(encoded: DataFrame, rank_file: str, *, ids_col: str = "ids", name: st
     rows = encoded.drop(name)
 
     def run(batches):
-        bpe = _shared(shared.value)[0]
+        bpe = SqlBpe(shared.value)
         for batch in batches:
             texts = bpe.decode(batch.column(ids_col))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*batch.schema.names, name])
