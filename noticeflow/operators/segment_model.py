@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from noticeflow.functions.labels import is_success, resolve_label
 from noticeflow.schema import KEY, LABEL, TAXONOMY
 
 # Composed lower-case Latin letters with diacritics and their base letters, in
@@ -100,3 +101,31 @@ def holdout_report(notices: DataFrame, fraction: float = 0.2, seed: int = 7) ->
                 "holdout_accuracy")
     )
     return model, report
+
+
+def cross_predictions(notices: DataFrame, folds: int = 3) -> DataFrame:
+    """Key, own label and predicted label of every notice with a description. Notices are dealt into folds by key, and
+    each fold is judged by a model that learned from the labels of the others."""
+    fold = F.pmod(F.xxhash64(KEY), F.lit(folds))
+    rows = notices.where(F.col("objeto_compra").isNotNull()).select(KEY, "objeto_compra", LABEL, fold.alias("fold")).checkpoint()
+    judged = None
+    for k in range(folds):
+        model = fit(training_rows(rows.where(F.col("fold") != k)))
+        part = model.predict(rows.where(F.col("fold") == k)).select(F.col(KEY).alias("_k"), "predicted")
+        judged = part if judged is None else judged.union(part)
+    return rows.select(KEY, LABEL).join(judged, F.col(KEY).eqNullSafe(F.col("_k"))).drop("_k")
+
+
+def label_agreement(replies: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per model version: successful calls, those for a notice with a prediction, and how many of these agree with it."""
+    ok = is_success(F.col("reply"), F.col("error"))
+    calls = replies.select("model_name", KEY, F.when(ok, resolve_label(F.col("reply"))).alias("label"))
+    # Calls of a version that name the same label for a notice are counted before they are joined.
+    calls = calls.groupBy("model_name", KEY, "label").agg(F.count(F.lit(1)).alias("n"))
+    found = predictions.select(F.col(KEY).alias("_k"), "predicted")
+    met = calls.join(found, F.col(KEY).eqNullSafe(F.col("_k")) & F.col("label").isNotNull(), "left")
+    total = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("long")
+    counts = met.groupBy("model_name").agg(
+        total(F.col("label").isNotNull()).alias("calls"), total(F.col("predicted").isNotNull()).alias("compared"),
+        total(F.col("predicted") == F.col("label")).alias("agreed"))
+    return counts.withColumn("agreement", F.when(F.col("compared") > 0, F.col("agreed") / F.col("compared")))

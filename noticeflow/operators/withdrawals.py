@@ -7,7 +7,7 @@ the notice was no longer among the records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from noticeflow.operators.merge import last_write_wins
@@ -16,6 +16,11 @@ from noticeflow.schema import KEY
 from noticeflow.sources import feed
 
 
+def utc_date(moment: str) -> Column:
+    """Date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def withdrawn_notices(pages: DataFrame, records: DataFrame) -> DataFrame:
     """One row per withdrawn notice: its publication day, when it was last
     delivered, and since when fetches that should have held it did not.
@@ -25,7 +30,7 @@ def withdrawn_notices(pages: DataFrame, records: DataFrame) -> DataFrame:
     row each rather than every run that covered them.
     """
     verdicts = feed.page_verdicts(pages).where("accepted AND page = 1").select(
-        "run_id", "modality_code", "window_start", "window_end", F.to_date("fetched_at").alias("fetched")).checkpoint()
+        "run_id", "modality_code", "window_start", "window_end", utc_date("fetched_at").alias("fetched")).checkpoint()
     day = lambda c: F.try_to_date(F.col(c), "yyyyMMdd")
     asked = verdicts.where(day("window_start") <= day("window_end")).select(
         F.col("modality_code").cast("long").alias("modality"), F.explode(F.sequence(day("window_start"), day("window_end"))).alias("day"), "fetched")

@@ -9,6 +9,7 @@ being read.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from noticeflow.operators.merge import last_write_wins, upsert
+from noticeflow.plans.fetch import Ask, fetch
 from noticeflow.schema import INGESTED_COLUMNS, KEY
 from noticeflow.sources import feed
 from noticeflow.sources.records import normalize, quarantine, type_suspect
@@ -73,8 +75,8 @@ def ingest(spark: SparkSession, pages: DataFrame, stored: DataFrame, work_dir: s
     """Load accepted runs (all, or those in `runs`) into the stored table.
 
     Writes under work_dir: batch/ (decoded records), quarantine/ (wrong-typed
-    values) and snapshots/ (the merged table). Returns the paths and a one-row
-    count table. Rows are counted on the written tables, from their file
+    values), snapshots/ (the merged table) and counts/ (one row). Returns the paths
+    and the counts. Rows are counted on the written tables, from their file
     footers, so an empty batch or an empty stored table counts as 0.
     """
     batch_path = f"{work_dir}/batch"
@@ -102,15 +104,12 @@ def ingest(spark: SparkSession, pages: DataFrame, stored: DataFrame, work_dir: s
         "raw_records_count bigint, transformed_records_count bigint, processed_records_count bigint, "
         "stored_before bigint, stored_after bigint, collapsed bigint",
     )
-    return IngestResult(snapshot, batch_path, quarantine_path, counts)
+    counts.coalesce(1).write.parquet(f"{work_dir}/counts")
+    return IngestResult(snapshot, batch_path, quarantine_path, spark.read.parquet(f"{work_dir}/counts"))
 
 
-def land_and_ingest(spark: SparkSession, answers: DataFrame, stored: DataFrame, work_dir: str) -> IngestResult:
-    """Write the answers of the feed to work_dir/landed, then load from there.
+def land_and_ingest(spark: SparkSession, runs: DataFrame, ask: Ask, stored: DataFrame, work_dir: str) -> IngestResult:
+    """Fetch the runs into work_dir/landed, asking for each page once, then load from there.
 
-    `answers` may be a live source such as `noticefeed`: it is read once, so no
-    page is asked for twice, and the load can be repeated without the feed.
-    """
-    landed = f"{work_dir}/landed"
-    answers.write.parquet(landed)
-    return ingest(spark, feed.read_pages(spark, landed), stored, work_dir)
+    Called again with the same work_dir after a crash, it asks only for what hasn't landed."""
+    return ingest(spark, fetch(spark, runs, ask, f"{work_dir}/landed"), stored, f"{work_dir}/load-{uuid.uuid4().hex[:8]}")

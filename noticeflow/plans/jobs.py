@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from noticeflow.functions import text as T
 from noticeflow.operators import alerts as A
 from noticeflow.operators import classify as C
+from noticeflow.operators import comparables as CA
 from noticeflow.operators import history as H
 from noticeflow.operators import keysets as K
 from noticeflow.operators import merge as M
@@ -26,8 +27,11 @@ from noticeflow.operators import withdrawals as W
 from noticeflow.operators.ranking import ordered_rank, top_ranked
 from noticeflow.plans import classification as CL
 from noticeflow.plans import ingest as I
+from noticeflow.plans import opportunities as O
+from noticeflow.plans.fetch import answer_from, schedule
 from noticeflow.schema import KEY
 from noticeflow.sources import feed, tables
+from noticeflow.sources.json_fields import field_profile
 from noticeflow.sources.records import nested_rebuild as _nested_rebuild
 from noticeflow.sources.records import normalize, quarantine
 from noticeflow.sources.store import key_violations as _key_violations
@@ -68,8 +72,13 @@ def concat_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_records(spark: SparkSession, folder: str) -> DataFrame:
-    records = normalize(feed.page_records(tables.pages(spark, folder)), keep=["run_id", "page", "pos", "record_json"])
-    return quarantine(records)
+    records = feed.page_records(tables.pages(spark, folder), received_text=True)
+    return quarantine(normalize(records, keep=["run_id", "page", "pos", "record_json"]))
+
+
+def feed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that the feed delivers, with their JSON types, unknown ones included."""
+    return field_profile(feed.page_records(tables.pages(spark, folder), received_text=True))
 
 
 def normalize_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,9 +173,16 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_and_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch the feed, land each answer once, and load what was landed. Here the
+    """Fetch the feed page by page, land each answer once, and load what was landed. Here the
     page table of the folder answers for the feed."""
-    return I.land_and_ingest(spark, tables.pages(spark, folder), tables.notices(spark, folder), new_work_dir(spark, "live")).table(spark)
+    pages = tables.pages(spark, folder)
+    return I.land_and_ingest(spark, schedule(pages), answer_from(pages), tables.notices(spark, folder), new_work_dir(spark, "live")).table(spark)
+
+
+def open_opportunities(spark: SparkSession, folder: str, as_of: datetime = datetime(2026, 4, 24, 12, 0, 0)) -> DataFrame:
+    """Every notice still open for bids, with its segment, after loading the feed and labelling what is pending."""
+    return O.open_opportunities(spark, tables.pages(spark, folder), tables.notices(spark, folder), tables.replies(spark, folder),
+                                new_work_dir(spark, "open"), as_of)
 
 
 def backfill_ingest(spark: SparkSession, folder: str, start: str = "20260105", end: str = "20260331",
@@ -255,6 +271,12 @@ def alerts_by_state(spark: SparkSession, folder: str, as_of: datetime = AS_OF, d
     return A.alerts_by_state(_alerts(spark, folder, as_of, days))
 
 
+def comparable_awards(spark: SparkSession, folder: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+    """For each alert, what purchases with a similar description were awarded for."""
+    notices = tables.notices(spark, folder)
+    return CA.comparable_awards(notices, A.deadline_alerts(notices, as_of, days))
+
+
 def agency_deadline_load(spark: SparkSession, folder: str) -> DataFrame:
     """Notices closing and their value per agency and deadline day."""
     return P.agency_deadline_load(tables.notices(spark, folder))
@@ -404,6 +426,22 @@ def segment_model_predict(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/predictions")
 
 
+def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each model version agrees with a classifier learned from other notices' labels.
+
+    The predictions are written with the agreement, and the classifier's accuracy on labelled notices is logged."""
+    import logging
+
+    from noticeflow.operators import segment_model as S
+    work = new_work_dir(spark, "label-agreement")
+    S.cross_predictions(tables.notices(spark, folder)).write.parquet(f"{work}/predictions")
+    predictions = spark.read.parquet(f"{work}/predictions")
+    accuracy = predictions.where(F.col("segmento_mei").isNotNull()).agg(F.avg((F.col("segmento_mei") == F.col("predicted")).cast("int")).alias("accuracy"))
+    accuracy.write.parquet(f"{work}/accuracy")
+    logging.getLogger(__name__).info("segment model accuracy on withheld rows: %s", spark.read.parquet(f"{work}/accuracy").first()[0])
+    return S.label_agreement(tables.replies(spark, folder), predictions)
+
+
 def model_enrich(spark: SparkSession, folder: str, client_factory=None,
                  rate_per_partition: float | None = 25.0, partitions: int | None = 8) -> DataFrame:
     """Send every pending notice's prompt to a text model and save each

@@ -745,8 +745,40 @@ JOIN runs ON runs.modality_code = modalidade_id AND {_REAL_DAY.format("data_publ
 GROUP BY ALL
 """
 
+COMPARABLE_AWARDS = r"""
+WITH worded AS (
+  SELECT *, list_distinct(regexp_extract_all(lower(nfc_normalize(objeto_compra)), '[\p{L}\p{Nd}]+')) AS words FROM notices
+), met AS (
+  SELECT a.numero_controle_pncp AS k, b.valor_total_homologado AS awarded,
+    CASE WHEN b.valor_total_estimado > 0 THEN b.valor_total_homologado / b.valor_total_estimado END AS ratio
+  FROM worded a JOIN worded b ON a.numero_controle_pncp IS DISTINCT FROM b.numero_controle_pncp
+    AND b.valor_total_homologado IS NOT NULL AND len(a.words) > 0 AND len(b.words) > 0
+    AND a.data_encerramento_proposta BETWEEN '2026-03-31T12:00:00' AND '2026-04-07T12:00:00'
+    AND 10 * len(list_intersect(a.words, b.words)) >= 7 * len(list_distinct(a.words || b.words))
+), found AS (
+  SELECT k, count(*) AS n, median(awarded) AS median_awarded, median(ratio) AS median_ratio FROM met GROUP BY k
+)
+SELECT numero_controle_pncp, coalesce(n, 0) AS comparables, median_awarded, median_ratio
+FROM notices LEFT JOIN found ON k IS NOT DISTINCT FROM numero_controle_pncp
+WHERE data_encerramento_proposta BETWEEN '2026-03-31T12:00:00' AND '2026-04-07T12:00:00'
+"""
+
+OPEN_OPPORTUNITIES = f"""
+WITH calls AS (
+  SELECT numero_controle_pncp AS k, arg_min({_RESOLVE}, (called_at, call_id)) AS label
+  FROM model_replies WHERE error IS NULL AND reply IS NOT NULL GROUP BY 1
+)
+SELECT numero_controle_pncp, coalesce(segmento_mei, CASE WHEN objeto_compra IS NOT NULL THEN label END) AS segmento_mei, objeto_compra,
+  data_encerramento_proposta, valor_total_estimado, modalidade_nome, unidade_orgao.municipio_nome AS municipio_nome,
+  unidade_orgao.uf_sigla AS uf_sigla
+FROM ({INGEST_RUN}) t LEFT JOIN calls ON k IS NOT DISTINCT FROM numero_controle_pncp
+WHERE data_encerramento_proposta >= '2026-04-24T12:00:00'
+"""
+
 ALL.update({
     "agency_deadline_load": AGENCY_DEADLINE_LOAD,
     "withdrawn_notices": WITHDRAWN_NOTICES,
     "land_and_ingest": INGEST_RUN,
+    "comparable_awards": COMPARABLE_AWARDS,
+    "open_opportunities": OPEN_OPPORTUNITIES,
 })

@@ -33,7 +33,8 @@ IDENTITY = ["_src_file", "_src_row"]
 
 _TYPED = {r for path, _ in TYPED_RAW_PATHS for r in path.split(".")}
 _TEXT_FIELDS = [r for _, r, k in TOP_FIELDS if k == "text"] + [r for _, _, leaves in NESTED_FIELDS for _, r, k in leaves if k == "text"]
-_TEXT_NUMBER = rf'("(?:{"|".join(sorted({*_TEXT_FIELDS} - _TYPED))})"\s*:\s*)(-?[0-9]+[.eE][0-9.eE+-]*)'
+# The search goes from colon to colon and looks at the name only in front of a number that isn't whole.
+_TEXT_NUMBER = (r':(?=\s*-?[0-9]+[.eE])(?<="(?:' + "|".join(sorted({*_TEXT_FIELDS} - _TYPED)) + r')"\s{0,20}:)(\s*)(-?[0-9]+[.eE][0-9.eE+-]*)')
 
 
 def with_identity(pages: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def _envelope(body: Column) -> Column:
     """Envelope of a page. Bare numbers in text fields are quoted first: the
     parser would write `10.50` as `10.5`. A quoted field name before a colon is
     never part of a string, where its quotes are escaped."""
-    return F.from_json(F.regexp_replace(body, _TEXT_NUMBER, '$1"$2"'), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
+    return F.from_json(F.regexp_replace(body, _TEXT_NUMBER, ':$1"$2"'), ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})
 
 
 def body_state(body: Column, env: Column) -> Column:
@@ -75,7 +76,7 @@ def body_state(body: Column, env: Column) -> Column:
 def page_summary(pages: DataFrame) -> DataFrame:
     """One narrow row per landed page row: status, body state, pages left and
     record count. Bodies are parsed here and then dropped."""
-    env = _envelope(F.col("body"))
+    env = F.from_json("body", ENVELOPE_SCHEMA, {"columnNameOfCorruptRecord": "_bad"})  # records are only counted here
     ident = [c for c in IDENTITY if c in pages.columns]
     return (
         pages.select(*PAGE_META_COLUMNS, "fetched_at", "http_status", *ident, F.col("body"), env.alias("env"))

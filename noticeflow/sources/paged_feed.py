@@ -61,10 +61,23 @@ def pages_left(body: str | None) -> int:
     return value if isinstance(value, int) and value > 0 else 0
 
 
+def ask_feed(endpoint: str, timeout: float = 30):
+    """Requests (run_id, page, window_start, window_end, modality_code) to landed page rows, asked for by executors."""
+    def ask(requests):
+        def rows(batches):
+            for batch in batches:
+                answers = [fetch_page(endpoint, r.window_start, r.window_end, r.modality_code, r.page, timeout) for r in batch.itertuples()]
+                yield batch.assign(fetched_at=datetime.now(timezone.utc), http_status=[a[0] for a in answers], body=[a[1] for a in answers])
+        return requests.mapInPandas(rows, SCHEMA)
+    return ask
+
+
 class PageRange(InputPartition):
-    def __init__(self, first: int, last: int, open_end: bool):
+    """Pages to read; `known` is the answer for the first one if it was asked for already."""
+
+    def __init__(self, first: int, last: int, open_end: bool, known: tuple | None = None):
         super().__init__((first, last, open_end))
-        self.first, self.last, self.open_end = first, last, open_end
+        self.first, self.last, self.open_end, self.known = first, last, open_end, known
 
 
 class PagedFeedReader(DataSourceReader):
@@ -86,15 +99,16 @@ class PagedFeedReader(DataSourceReader):
         return row, status, body
 
     def partitions(self):
-        _, status, body = self._fetch(1)
+        known = self._fetch(1)
+        _, status, body = known
         total = 1 + (pages_left(body) if status == 200 else 0)
         ranges = [(p, min(p + self.per_partition - 1, total)) for p in range(1, total + 1, self.per_partition)]
-        return [PageRange(a, b, b == total) for a, b in ranges]
+        return [PageRange(a, b, b == total, known if a == 1 else None) for a, b in ranges]
 
     def read(self, partition: PageRange):
         page = partition.first
         while True:
-            row, status, body = self._fetch(page)
+            row, status, body = partition.known if partition.known and page == 1 else self._fetch(page)
             yield row
             if status != 200:
                 return

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 
 from noticeflow.functions.text import clean_text
 from noticeflow.schema import NESTED_FIELDS, RAW_RECORD_SCHEMA, TOP_FIELDS, TYPED_RAW_PATHS
-
-# JSON types each typed kind accepts, as schema_of_variant names them.
-_ACCEPTED_TYPES = {
-    "long": "^BIGINT$",
-    "money": "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$",
-    "bool": "^BOOLEAN$",
-}
+from noticeflow.sources.json_fields import wrong_types
 
 
 def _leaf(c: Column, kind: str) -> Column:
@@ -79,35 +73,14 @@ def type_suspect() -> Column:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """One row per record and typed field whose value has the wrong JSON type:
-    the raw camelCase path and the value as received JSON text.
+    the raw camelCase path and the value's text as in record_json.
 
     `records` holds record_json and, when already normalized, the stored
     columns. Records are screened on the typed values (a typed field is null
-    although its name occurs in the text); only those are re-parsed as
-    variants to read the JSON type, so clean records are parsed at most once.
+    although its name occurs in the text); only the text of those is walked again.
     """
     if "ano_compra" not in records.columns:
         records = normalize(records, keep=["run_id", "page", "pos", "record_json"])
-    screened = records.where(type_suspect())
-    v = F.try_parse_json(F.col("record_json"))
-    rows = F.array(*[
-        F.struct(F.lit(path).alias("field"), F.lit(kind).alias("kind"),
-                 F.variant_get(F.col("_v"), f"$.{path}", "variant").alias("value"))
-        for path, kind in TYPED_RAW_PATHS
-    ])
-    checks = (
-        screened.select("run_id", "page", "pos", v.alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .select("run_id", "page", "pos", F.explode(rows).alias("c"))
-        .where(F.col("c.value").isNotNull())
-        .select("run_id", "page", "pos", "c.field", "c.kind",
-                F.schema_of_variant(F.col("c.value")).alias("json_type"),
-                F.to_json(F.col("c.value")).alias("raw_value"))
-        .where(F.col("json_type") != "VOID")
-    )
-    ok = None
-    for kind, pattern in _ACCEPTED_TYPES.items():
-        cond = (F.col("kind") == kind) & F.col("json_type").rlike(pattern)
-        ok = cond if ok is None else ok | cond
-    return checks.where(~ok).select("run_id", "page", "pos", "field", "raw_value")
-
+    screened = records.where(type_suspect()).select("run_id", "page", "pos", "record_json")
+    return screened.select("run_id", "page", "pos", F.explode(wrong_types("record_json")).alias("wrong")).select(
+        "run_id", "page", "pos", "wrong.field", "wrong.raw_value")

@@ -37,6 +37,15 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/noticeflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def committed_tables(spark: SparkSession, root: str) -> list[str]:
+    """The completely written tables in a folder, by name; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return [f"{root}/{name}" for name in sorted(names) if fs.exists(done(f"{root}/{name}/_SUCCESS"))]
+
+
 def read_notices(spark: SparkSession, path: str) -> DataFrame:
     """Read a notice table with the declared schema; `check_schema` compares it with the files."""
     df = spark.read.schema(NOTICE_SCHEMA).parquet(path)
