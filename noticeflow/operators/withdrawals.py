@@ -7,20 +7,16 @@ the notice was no longer among the records.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from noticeflow.functions.dates import utc_date
 from noticeflow.operators.merge import last_write_wins
 from noticeflow.operators.profile import calendar_day
 from noticeflow.schema import KEY
 from noticeflow.sources import feed
 
 
-def utc_date(moment: str) -> Column:
-    """Date in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
-
-
 def withdrawn_notices(pages: DataFrame, records: DataFrame) -> DataFrame:
     """One row per withdrawn notice: its publication day, when it was last
     delivered, and since when fetches that should have held it did not.

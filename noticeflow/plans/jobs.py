@@ -19,6 +19,7 @@ from noticeflow.functions import text as T
 from noticeflow.operators import alerts as A
 from noticeflow.operators import classify as C
 from noticeflow.operators import comparables as CA
+from noticeflow.operators import day_sketches as D
 from noticeflow.operators import history as H
 from noticeflow.operators import keysets as K
 from noticeflow.operators import merge as M
@@ -146,6 +147,13 @@ def approx_daily_distinct(spark: SparkSession, folder: str) -> DataFrame:
     return H.daily_distinct(I.feed_records(tables.pages(spark, folder)))
 
 
+def compare_fetch_days(spark: SparkSession, folder: str) -> DataFrame:
+    """What each fetch day delivered that another didn't, from one saved sketch per day."""
+    pages, work = tables.pages(spark, folder), new_work_dir(spark, "day-sketches")
+    D.day_sketches(pages, I.feed_records(pages)).write.parquet(work)
+    return D.compare_days(spark.read.parquet(work))
+
+
 def withdrawn_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Notices that later fetches of their day and modality no longer delivered."""
     pages = tables.pages(spark, folder)

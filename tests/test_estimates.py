@@ -1,5 +1,7 @@
 """Approximate reports stay within their stated error of brute-force answers."""
 
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,3 +58,17 @@ def test_heavy_agencies(spark, request, which):
             assert cnpj in got and abs(got[cnpj] - c) <= 0.001 * n
         if c < 0.009 * n:
             assert cnpj not in got
+
+
+def test_fetch_days_within_stated_error(spark, odd):
+    pages = tables.pages(spark, odd)
+    first = {r.run_id: r.day for r in pages.groupBy("run_id").agg(F.min("fetched_at").alias("at")).select("run_id", F.to_date("at").alias("day")).collect()}
+    keys = defaultdict(set)
+    for r in feed_records(pages).where("numero_controle_pncp IS NOT NULL").select("run_id", "numero_controle_pncp").collect():
+        keys[first[r.run_id]].add(r.numero_controle_pncp)
+    found = jobs.compare_fetch_days(spark, odd).collect()
+    assert len(found) == len(keys) * (len(keys) - 1) // 2 > 0
+    for r in found:
+        a, b = keys[r.earlier], keys[r.later]
+        for value, exact in ((r.total_earlier, a), (r.total_later, b), (r.new, b - a), (r.gone, a - b)):
+            assert value >= 0 and abs(value - len(exact)) <= max(2, 0.05 * len(a | b))

@@ -2,11 +2,12 @@
 pages already merged arrive in later micro-batches and must still give the
 batch result."""
 
+from noticeflow.plans import jobs
 from noticeflow.plans.reference_sql import INGEST_RUN, STREAMING_DAY_COUNTS
 from noticeflow.sources import feed, tables
 from noticeflow.sources.store import new_work_dir
 from noticeflow.streaming import feed_stats
-from noticeflow.streaming.feed_stream import incremental_ingest
+from noticeflow.streaming.feed_stream import RunAssembler, incremental_ingest
 from tests import oracle
 
 
@@ -16,6 +17,10 @@ def test_one_file_per_batch_equals_batch_ingest(spark, odd):
     table = incremental_ingest(spark, f"{work}/landing", tables.notices(spark, odd), f"{work}/state",
                                max_files_per_trigger=1)
     assert oracle.diff(table.notices(), odd, INGEST_RUN) is None
+    found = RunAssembler(spark, f"{work}/state").quarantined()
+    place = ["run_id", "page", "pos", "field"]
+    want = jobs.quarantine_records(spark, odd)
+    assert sorted(found.select(*place).collect()) == sorted(want.select(*place).collect()) != []
 
 
 def test_day_counts_one_file_per_batch(spark, odd):
