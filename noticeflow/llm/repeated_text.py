@@ -91,15 +91,16 @@ class Cells:
 
         Piece q has the windows that start q * step to (q + 1) * step - 1 bytes before the anchor."""
         span = self.step - 1
-        shared = self.keys()[0]
-        for c in cells.tolist():
-            a, first, last = int(self.anchor[c]), int(self.first[c]), int(self.last[c])
-            for q in range((a - last) // self.step, (a - first) // self.step + 1):
-                start = a - q * self.step
-                end = start - span + self.length
-                nearest = max(0, start - last)
-                yield (a, q, int(shared[c]), int(self.hashes(np.array([start]), np.array([end]))[0]),
-                       self.data[max(first, start - span):start].tobytes(), self.data[end:end + span - nearest].tobytes())
+        anchor, first, last, shared = (x[cells] for x in (self.anchor, self.first, self.last, self.keys()[0]))
+        least = (anchor - last) // self.step
+        pieces = (anchor - first) // self.step + 1 - least
+        cell = np.repeat(np.arange(len(cells)), pieces)
+        q = np.arange(len(cell)) - np.repeat(np.cumsum(pieces) - pieces, pieces) + least[cell]
+        start = anchor[cell] - q * self.step
+        end = start - span + self.length
+        left, right = np.maximum(first[cell], start - span), end + span - np.maximum(0, start - last[cell])
+        for *numbers, a, b, c, d in zip(*(x.tolist() for x in (anchor[cell], q, shared[cell], self.hashes(start, end), left, start, end, right))):
+            yield *numbers, self.data[a:b].tobytes(), self.data[c:d].tobytes()
 
     def covered(self, a: np.ndarray, q: np.ndarray, mask: np.ndarray) -> np.ndarray:
         """Which bytes lie in a repeated window. Each mark has an anchor a, a piece q or _ALL,
