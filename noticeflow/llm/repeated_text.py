@@ -210,11 +210,12 @@ def remove_repeats(docs: DataFrame, *, length: int = WINDOW, least_words: int =
 
     long_texts = rows.where(F.octet_length("text") >= length).select("text_key", "text")
     cells = stored(long_texts.mapInArrow(scan, "shared long, whole long, text_key long, a long"), "cells")
+    # Counts are stored before cells meet them: Spark splits a frequent key only where a join reads both sides from a plain shuffle.
     shared = cells.groupBy("shared").agg(F.count(F.lit(1)).alias("cells"), (F.min("whole") != F.max("whole")).alias("differ")).where("cells > 1")
-    cells = stored(cells.join(shared.drop("cells"), "shared"), "shared-cells")
+    cells = stored(cells.join(stored(shared.drop("cells"), "shared"), "shared"), "shared-cells")
     tables.keep_only("shared-cells")
     # Of equal cells, those of one text stand for all when their edges are compared.
-    alike = cells.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("chosen"))
+    alike = stored(cells.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min("text_key").alias("chosen")), "alike")
     known = stored(cells.join(alike, ["shared", "whole"]).select(
         "text_key", "a", (F.col("copies") > 1).alias("repeats"), (F.col("differ") & (F.col("text_key") == F.col("chosen"))).alias("open")).distinct(), "known")
     tables.keep_only("known")
