@@ -37,11 +37,11 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = BATCH_BYTES)
 
 
 def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: str,
-              start: Callable[[], Callable[[list[str | None]], list[pa.Array]]]) -> DataFrame:
+              start: Callable[[], Callable[[list[str | None]], list[pa.Array]]], size: int = BATCH_BYTES) -> DataFrame:
     """id_col and `fields` (a DDL string) for each row of docs.
 
     start() is called once per task and returns the function that turns a list
-    of texts into one Arrow array per field. Only the two named columns of docs
+    of texts, about `size` bytes at a time, into one Arrow array per field. Only the two named columns of docs
     are read; rows with a null id or null text, and repeated rows, are kept.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
@@ -50,7 +50,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, fields: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size=size):
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), *work(part.column("text").to_pylist())], ["id", *names])
 

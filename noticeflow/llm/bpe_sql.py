@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from noticeflow.llm.batches import map_texts, share_file
 from noticeflow.llm.pretokens import SPLIT, PieceCache
 
-WORDS_AT_ONCE = 50_000
+WORDS_AT_ONCE = 10_000
 LONG_WORD_BYTES = 1_000
 LISTS_AT_ONCE = 200
+TEXT_BYTES_AT_ONCE = 2 << 20
 _KEEP_WORDS = 400_000
 
 _RANKS = """
@@ -50,12 +51,12 @@ _ENCODE = f"""
 WITH RECURSIVE steps(word, pos, id, step) AS (
     SELECT word, pos, id, 0 FROM ({_SYMBOLS})
     UNION ALL
-    SELECT s.word, s.pos, CASE WHEN s.pos = best.pos THEN best.rank ELSE s.id END, s.step + 1
-    FROM (SELECT *, lag(pos) OVER (PARTITION BY word ORDER BY pos) AS before FROM steps) s
-    JOIN (SELECT word, min(rank::BIGINT << 32 | pos) AS pair, pair >> 32 AS rank, pair & 4294967295 AS pos
-          FROM (SELECT word, pos, id, lead(id) OVER (PARTITION BY word ORDER BY pos) AS next FROM steps)
-          JOIN merges ON l = id AND r = next GROUP BY word) best
-    ON best.word = s.word AND (s.before IS NULL OR s.before <> best.pos))
+    SELECT s.word, s.pos - (s.pos > best.pos)::INT, CASE WHEN s.pos = best.pos THEN best.rank ELSE s.id END, s.step + 1
+    FROM steps s
+    JOIN (SELECT a.word, min((rank::BIGINT << 32) | a.pos) AS pair, pair >> 32 AS rank, (pair & 4294967295)::INT AS pos
+          FROM steps a JOIN steps b ON b.word = a.word AND b.pos = a.pos + 1
+          JOIN merges ON l = a.id AND r = b.id GROUP BY a.word) best
+    ON best.word = s.word AND s.pos <> best.pos + 1)
 SELECT word, list(id ORDER BY pos) AS ids
 FROM steps JOIN (SELECT word, max(step) AS step FROM steps GROUP BY word) USING (word, step)
 GROUP BY word ORDER BY word
@@ -187,7 +188,7 @@ def encode(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col:
 
         return work
 
-    return map_texts(docs, id_col, text_col, "ids array<int>" + ", decoded binary" * decoded, start)
+    return map_texts(docs, id_col, text_col, "ids array<int>" + ", decoded binary" * decoded, start, TEXT_BYTES_AT_ONCE)
 
 
 def decode(encoded: DataFrame, rank_file: str, *, ids_col: str = "ids", name: str = "decoded") -> DataFrame:
