@@ -451,17 +451,18 @@ def label_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_enrich(spark: SparkSession, folder: str, client_factory=None,
-                 rate_per_partition: float | None = 25.0, partitions: int | None = 8) -> DataFrame:
+                 rate_per_partition: float | None = 25.0, partitions: int | None = 8,
+                 record_dir: str | None = None) -> DataFrame:
     """Send every pending notice's prompt to a text model and save each
     outcome once, at most `rate_per_partition` calls per second in each of
     `partitions` partitions. Without a client factory an offline keyword
-    client answers, so the job runs where there is no network."""
-    from noticeflow.operators.enrich import OfflineKeywordClient, enrich
-    work = new_work_dir(spark, "enrich")
+    client answers, so the job runs where there is no network. After a stop, a
+    run with the same record_dir sends only the prompts still open."""
+    from noticeflow.operators.enrich import OfflineKeywordClient
+    from noticeflow.plans.enrichment import enrich_recorded
     prompts = C.prompts(C.pending_rows(tables.notices(spark, folder)))
-    enrich(prompts, client_factory or OfflineKeywordClient, rate_per_partition, partitions).write.parquet(
-        f"{work}/outcomes")
-    return spark.read.parquet(f"{work}/outcomes")
+    return enrich_recorded(prompts, client_factory or OfflineKeywordClient, record_dir or new_work_dir(spark, "enrich"),
+                           rate_per_partition=rate_per_partition, partitions=partitions)
 
 
 def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
