@@ -4,6 +4,7 @@ import json
 from datetime import datetime, timedelta
 
 from noticeflow.plans.ingest import feed_records
+from noticeflow.plans import jobs
 from noticeflow.schema import PAGE_SCHEMA
 from noticeflow.sources import feed
 from noticeflow.sources.records import quarantine
@@ -90,3 +91,10 @@ def test_text_fields_take_json_text_of_other_types(spark):
     r = feed_records(p).first()
     assert (r.numero_controle_pncp, r.objeto_compra, r.numero_compra) == ("k", "123", "true")
     assert r.unidade_orgao is not None and all(v is None for v in r.unidade_orgao)
+
+
+def test_pages_reach_python_as_rows(spark, small):
+    """An Arrow batch would hold thousands of whole pages."""
+    for job in (jobs.page_records, jobs.source_window):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
