@@ -39,7 +39,7 @@ def _run(spark: SparkSession, landing_dir: str, state_dir: str, emit,
     return assembler
 
 
-def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
+def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct non-null keys per publication day over all accepted runs."""
     pairs_dir = f"{state_dir}/day_keys"
 
@@ -52,7 +52,7 @@ def day_counts(spark: SparkSession, landing_dir: str, state_dir: str, max_files_
     return (pairs.groupBy("day").agg(F.count_distinct(KEY).cast("long").alias("notices")))
 
 
-def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = 25) -> DataFrame:
+def first_seen(spark: SparkSession, landing_dir: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per key: first accepted run holding it, earliest fetch of a page of that
     run holding it, and the number of accepted runs holding it."""
     seen_dir = f"{state_dir}/key_runs"

@@ -2,13 +2,18 @@
 pages already merged arrive in later micro-batches and must still give the
 batch result."""
 
+from pyspark.sql import functions as F
+
 from noticeflow.plans import jobs
 from noticeflow.plans.reference_sql import INGEST_RUN, STREAMING_DAY_COUNTS
+from noticeflow.schema import KEY
 from noticeflow.sources import feed, tables
 from noticeflow.sources.store import new_work_dir
 from noticeflow.streaming import feed_stats
 from noticeflow.streaming.feed_stream import RunAssembler, incremental_ingest
 from tests import oracle
+from tests.test_feed import env, pages, rec
+
 
 
 def test_one_file_per_batch_equals_batch_ingest(spark, odd):
@@ -28,3 +33,15 @@ def test_day_counts_one_file_per_batch(spark, odd):
     feed.land_pages(tables.pages(spark, odd), f"{work}/landing")
     counts = feed_stats.day_counts(spark, f"{work}/landing", f"{work}/state", max_files_per_trigger=4)
     assert oracle.diff(counts, odd, STREAMING_DAY_COUNTS) is None
+
+
+def test_table_writes_do_not_grow_with_files(spark, small):
+    """250 landed files, one run of one record made up for the test in each."""
+    work = new_work_dir(spark, "t-files")
+    landed = pages(spark, [(run, 1, (200, env([rec(f"made-up-{run}")], 0)), run * 86_400) for run in range(250)])
+    feed.land_pages(landed.coalesce(1), f"{work}/landing")
+    written = []
+    table = incremental_ingest(spark, f"{work}/landing", tables.notices(spark, small), f"{work}/state",
+                               after_write=lambda batch_id, _: written.append(batch_id))
+    assert 2 <= len(written) <= 7
+    assert table.notices().where(F.col(KEY).startswith("made-up-")).count() == 250
