@@ -16,6 +16,7 @@ from noticeflow.operators.classify import best_success
 from noticeflow.operators.merge import label_patch
 from noticeflow.schema import KEY, LABEL, REPLY_SCHEMA
 from noticeflow.sources.store import SnapshotStore
+from noticeflow.streaming.backlog import read_landing
 
 LANDED_REPLY_SCHEMA = REPLY_SCHEMA.add("call_day", "string")
 
@@ -27,7 +28,7 @@ def land_replies(replies: DataFrame, landing_dir: str) -> None:
 
 
 def stream_label_patch(spark: SparkSession, landing_dir: str, notices: DataFrame, state_dir: str,
-                       max_files_per_trigger: int | None = 25) -> SnapshotStore:
+                       max_files_per_trigger: int | None = None) -> SnapshotStore:
     best = SnapshotStore(spark, f"{state_dir}/best_calls")
     table = SnapshotStore(spark, f"{state_dir}/table")
     if table.latest_path() is None:
@@ -46,9 +47,7 @@ def stream_label_patch(spark: SparkSession, landing_dir: str, notices: DataFrame
         table.commit(label_patch(notices, eligible))
 
     q = (
-        spark.readStream.schema(LANDED_REPLY_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger or 1000)
-        .parquet(landing_dir).writeStream
+        read_landing(spark, LANDED_REPLY_SCHEMA, landing_dir, max_files_per_trigger).writeStream
         .foreachBatch(on_batch)
         .option("checkpointLocation", f"{state_dir}/checkpoint")
         .trigger(availableNow=True)
