@@ -42,3 +42,7 @@ def test_profile_counts_every_field(spark, odd):
     known = {(r.parent, r.field) for r in found if r.known}
     assert {(None, "anoCompra"), (None, "orgaoEntidade"), ("orgaoEntidade", "cnpj")} <= known
     assert field_profile(spark.createDataFrame([("[]",), ("1",)], "record_json string")).count() == 0
+
+
+def test_profile_gets_pages_as_rows(spark, small):
+    assert "BatchEvalPython" in jobs.feed_field_profile(spark, small)._jdf.queryExecution().executedPlan().toString()
