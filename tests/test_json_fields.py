@@ -46,3 +46,7 @@ def test_profile_counts_every_field(spark, odd):
 
 def test_profile_gets_pages_as_rows(spark, small):
     assert "BatchEvalPython" in jobs.feed_field_profile(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quarantine_gets_pages_as_rows(spark, small):
+    assert "BatchEvalPython" in jobs.quarantine_records(spark, small)._jdf.queryExecution().executedPlan().toString()
