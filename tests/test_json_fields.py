@@ -50,3 +50,9 @@ def test_profile_gets_pages_as_rows(spark, small):
 
 def test_quarantine_gets_pages_as_rows(spark, small):
     assert "BatchEvalPython" in jobs.quarantine_records(spark, small)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_rows_go_to_python(spark, small):
+    for job in (jobs.feed_field_profile, jobs.quarantine_records):
+        plan = job(spark, small)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" in plan and "Arrow" not in plan

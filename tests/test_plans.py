@@ -34,7 +34,7 @@ def test_ingest_path_stays_in_the_jvm(spark, small):
 
 
 def test_python_only_where_needed(spark, small):
-    assert "ArrowEvalPython" in plan(feed.page_records(tables.pages(spark, small), received_text=True))
+    assert "BatchEvalPython" in plan(feed.page_records(tables.pages(spark, small), received_text=True))
     prompts = spark.createDataFrame([("k", "p")], "numero_controle_pncp string, prompt string")
     assert "MapInPandas" in plan(enrich(prompts, OfflineKeywordClient))
 
