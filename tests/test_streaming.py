@@ -6,12 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from noticeflow.plans import jobs
+from noticeflow.plans import ingest, jobs
 from noticeflow.plans.reference_sql import INGEST_RUN, STREAMING_DAY_COUNTS
 from noticeflow.schema import KEY
 from noticeflow.sources import feed, tables
 from noticeflow.sources.store import committed_tables, new_work_dir
-from noticeflow.streaming import feed_stats, label_stream
+from noticeflow.streaming import feed_stats, feed_stream, label_stream
+from noticeflow.streaming.backlog import read_landing
 from noticeflow.streaming.feed_stream import RunAssembler, incremental_ingest
 from tests import oracle
 from tests.test_feed import env, pages, rec
@@ -60,3 +61,19 @@ def test_table_writes_do_not_grow_with_files(spark, small):
                                after_write=lambda batch_id, _: written.append(batch_id))
     assert 2 <= len(written) <= 7
     assert table.notices().where(F.col(KEY).startswith("made-up-")).count() == 250
+
+
+def test_backlog_makes_three_batches(spark):
+    work, batches = new_work_dir(spark, "t-backlog"), []
+    spark.range(100).repartition(10).write.parquet(f"{work}/landing")
+    read_landing(spark, spark.range(1).schema, f"{work}/landing").writeStream.foreachBatch(
+        lambda rows, batch_id: batches.append(rows.count())).option("checkpointLocation", f"{work}/state").trigger(
+        availableNow=True).start().awaitTermination()
+    assert len(batches) == 3 and sum(batches) == 100
+
+
+def test_winners_are_shuffled_once(spark, small):
+    records = spark.createDataFrame([], ingest.feed_records(tables.pages(spark, small)).schema)
+    stored = tables.notices(spark, small).select(*feed_stream._key_parts("_s"))
+    merged = stored.hint("merge").join(feed_stream._winners_with_tag(records), feed_stream._same_key(), "full")
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
