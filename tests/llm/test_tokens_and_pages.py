@@ -64,6 +64,17 @@ def test_packing_round_trip():
     assert len(pack(np.full(1 << 16, 40_000, np.uint32))) < 2_000
 
 
+def test_joined_words_have_the_ids_of_the_library():
+    random.seed(5)
+    signs = [" ", " ", "a", "b\u00e9", "\n", "\u3000", "'s", "<|endoftext|>", "1", "-", "\u0120"]
+    texts = ["".join(random.choices(signs, k=12)) for _ in range(2_000)]  # made up for the test
+    with open(JSON, "rb") as f:
+        found = token_files._encoder(f.read()).values(texts)
+    library = Tokenizer.from_file(JSON)
+    assert [b"".join(v) for v in found] == [np.array(library.encode(t).ids, "<u4").tobytes() for t in texts]
+    assert [token_files.is_word(p) for p in (" a", " a\nb", " ", "", "a", " a b", " a\n", " \na")] == [True] * 2 + [False] * 6
+
+
 def test_token_files_keep_order_and_ids(spark, docs, empty, monkeypatch):
     monkeypatch.setattr(token_files, "RUN_IDS", 50)
     library = Tokenizer.from_file(JSON)
