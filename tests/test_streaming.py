@@ -4,6 +4,7 @@ batch result."""
 
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from noticeflow.plans import ingest, jobs
@@ -63,6 +64,26 @@ def test_table_writes_do_not_grow_with_files(spark, small):
     assert table.notices().where(F.col(KEY).startswith("made-up-")).count() == 250
 
 
+def test_replayed_batch_is_not_merged_again(spark, small):
+    """Two runs of one record each, made up for the test, and a stop after the first was merged."""
+    work = new_work_dir(spark, "t-replay")
+    for run in (1, 2):
+        feed.land_pages(pages(spark, [(run, 1, (200, env([rec(f"made-up-{run}")], 0)), run * 86_400)]), f"{work}/landing/part={run}")
+    written = []
+
+    def stop(batch_id, _):
+        written.append(batch_id)
+        raise RuntimeError("stop of the test")
+
+    args = spark, f"{work}/landing", tables.notices(spark, small), f"{work}/state", 1
+    with pytest.raises(Exception, match="stop of the test"):
+        incremental_ingest(*args, after_write=stop)
+    table = incremental_ingest(*args, after_write=lambda batch_id, _: written.append(batch_id))
+    assert written == [0, 0, 1]
+    assert len(committed_tables(spark, table.store.root)) == 3  # the table at first, and one for each batch
+    assert table.notices().where(F.col(KEY).startswith("made-up-")).count() == 2
+
+
 def test_backlog_makes_three_batches(spark):
     work, batches = new_work_dir(spark, "t-backlog"), []
     spark.range(100).repartition(10).write.parquet(f"{work}/landing")
