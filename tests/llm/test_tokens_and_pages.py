@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ def test_sql_encoding_equals_the_library_and_decodes(docs, empty):
     assert bpe_sql.decode(bpe_sql.encode(empty, RANKS), RANKS).count() == 0
 
 
+def test_decoding_looks_tokens_up_without_a_query():
+    bpe = bpe_sql.SqlBpe(open(RANKS, "rb").read())
+    words = [" the", "漢字", "zqxj"]
+    ids = [np.frombuffer(found, "<i4").tolist() for found in bpe.encode_words(words)]
+    bpe.db.close()
+    lists = pa.array([ids[0], None, [], [*ids[1], None, 10**9, -1], ids[2]], pa.list_(pa.int32()))
+    assert bpe.decode(lists) == [b" the", b"", b"", "漢字".encode(), b"zqxj"]
+    assert bpe.decode(lists.slice(3)) == ["漢字".encode(), b"zqxj"]
+
+
 def test_packing_round_trip():
     r = np.random.default_rng(0)
     for ids in ([], [5], [0] * 3000, [2**32 - 1, 0, 7], r.integers(0, 50257, 10_000), (r.pareto(1, 30_000) * 100).clip(0, 2**32 - 1)):
