@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from noticeflow.llm import bpe_sql, mixing, page_text, token_counts, token_files, url_rules
 from noticeflow.llm.packed_ids import pack, unpack
-from noticeflow.llm.pretokens import SPLIT
+from noticeflow.llm.pretokens import SPLIT, PieceCache
 from noticeflow.sources.store import new_work_dir
 
 R = random.Random(1)
@@ -86,6 +86,54 @@ def test_joined_words_have_the_ids_of_the_library():
     assert [token_files.is_word(p) for p in (" a", " a\nb", " ", "", "a", " a b", " a\n", " \na")] == [True] * 2 + [False] * 6
 
 
+def test_words_reach_the_library_in_short_texts(monkeypatch):
+    """Long texts take it more time for each word."""
+    sizes = []
+
+    class Library:
+        def __init__(self, own):
+            self.own = own
+
+        def get_vocab(self):
+            return self.own.get_vocab()
+
+        def encode_batch_fast(self, texts, **options):
+            sizes.extend(map(len, texts))
+            return self.own.encode_batch_fast(texts, **options)
+
+    class Source:
+        @staticmethod
+        def from_buffer(data):
+            return Library(Tokenizer.from_buffer(data))
+
+    monkeypatch.setattr("tokenizers.Tokenizer", Source)
+    text = " ".join(f"word{i}" for i in range(5_000))
+    with open(JSON, "rb") as f:
+        found = list(token_files._encoder.__wrapped__(f.read()).values([text]))
+    assert b"".join(found[0]) == np.array(Tokenizer.from_file(JSON).encode(text).ids, "<u4").tobytes()
+    assert max(sizes) < 1_000 and len(sizes) < 500
+
+
+def test_pieces_are_encoded_once_and_after_a_failure():
+    asked = []
+
+    def encode(parts):
+        asked.extend(parts)
+        if " bad" in parts:
+            raise ValueError("bad")
+        return [p.upper() for p in parts]
+
+    cache, long = PieceCache(encode, limit=5), "x" * 65
+    assert list(cache.values(["a b c b", None, "", f"b {long} c"])) == [["A", " B", " C", " B"], [], [], ["B", " " + long.upper(), " C"]]
+    asked.clear()
+    assert list(cache.values([f"a c {long} d"])) == [["A", " C", " " + long.upper(), " D"]]
+    assert sorted(asked) == sorted([" " + long, " d", "a"])
+    with pytest.raises(ValueError):
+        list(cache.values(["a e bad"]))
+    for text in ("a d e b", "a f g h i j", "a b j"):
+        assert list(cache.values([text])) == [["A", *(" " + p.upper() for p in text.split()[1:])]]
+
+
 def test_token_files_keep_order_and_ids(spark, docs, empty, monkeypatch):
     monkeypatch.setattr(token_files, "RUN_IDS", 50)
     library = Tokenizer.from_file(JSON)
