@@ -111,7 +111,8 @@ def cross_predictions(notices: DataFrame, folds: int = 3) -> DataFrame:
     judged = None
     for k in range(folds):
         model = fit(training_rows(rows.where(F.col("fold") != k)))
-        part = model.predict(rows.where(F.col("fold") == k)).select(F.col(KEY).alias("_k"), "predicted")
+        # Saved one by one: a task would otherwise carry the models of all folds, each of tens of megabytes.
+        part = model.predict(rows.where(F.col("fold") == k)).select(F.col(KEY).alias("_k"), "predicted").checkpoint()
         judged = part if judged is None else judged.union(part)
     return rows.select(KEY, LABEL).join(judged, F.col(KEY).eqNullSafe(F.col("_k"))).drop("_k")
 
